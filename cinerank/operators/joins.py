@@ -64,7 +64,7 @@ def lookup_join_with_default(df: DataFrame, lookup: DataFrame, on, defaults: Map
 
 def cohort_semi_join(facts: DataFrame, cohort: DataFrame, on) -> DataFrame:
     """Facts whose key is in the cohort; the cohort adds no columns and never fans out."""
-    return facts.join(cohort.select(*_keys(on)), _keys(on), "left_semi")
+    return facts.join(cohort.select(*_keys(on)), _keys(on), "left_semi").select(*facts.columns)
 
 
 def join_group_average(dim: DataFrame, facts: DataFrame, on, value: str, out: str = "avg_rating",
@@ -90,13 +90,13 @@ def join_group_average(dim: DataFrame, facts: DataFrame, on, value: str, out: st
 def unmatched_keys(df: DataFrame, other: DataFrame, on) -> DataFrame:
     """Rows of ``df`` whose key is absent from ``other`` (left anti join)."""
     keys = _keys(on)
-    return df.join(other.select(*keys), keys, "left_anti")
+    return df.join(other.select(*keys), keys, "left_anti").select(*df.columns)
 
 
 def matched_keys(df: DataFrame, other: DataFrame, on) -> DataFrame:
     """Rows of ``df`` whose key is present in ``other`` (left semi join)."""
     keys = _keys(on)
-    return df.join(other.select(*keys), keys, "left_semi")
+    return df.join(other.select(*keys), keys, "left_semi").select(*df.columns)
 
 
 def distinct_keys(df: DataFrame, on: Sequence[str] | str) -> DataFrame:

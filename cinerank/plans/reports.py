@@ -141,8 +141,7 @@ def titles_with_genres(spark: SparkSession, data_dir: str,
 
 TITLES_WITH_GENRES_SQL = """
 SELECT title FROM movies
-WHERE list_has_all(list_transform(string_split(lower(coalesce(genres_raw, '')), '|'), x -> x),
-                   ['comedy', 'romance'])
+WHERE list_has_all(string_split(lower(coalesce(genres_raw, '')), '|'), ['comedy', 'romance'])
 """
 
 
