@@ -32,7 +32,8 @@ def build_session(master: str | None = None, app_name: str = "cinerank",
     On a cluster leave ``master`` as None so spark-submit decides. The UI is off:
     batch jobs here are measured through explain plans and event logs.
     """
-    builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
+    builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false") \
+        .config("spark.ui.showConsoleProgress", "false")
     if master:
         builder = builder.master(master)
     for key, value in RECOMMENDED_CONF.items():
