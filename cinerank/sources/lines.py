@@ -28,23 +28,29 @@ def _first_failure(*checks: tuple[Column, str]) -> Column:
     return expr
 
 
+def _split(lines: DataFrame, value: str) -> DataFrame:
+    """Split once into ``_f``; every check below reads that column instead of re-splitting."""
+    return lines.withColumn("_f", P.split_fields(value))
+
+
+def _blank() -> Column:
+    return (F.size("_f") == 1) & (F.trim(P.field("_f", 1)) == "")
+
+
 def parse_rating_lines(lines: DataFrame, value: str = "value") -> DataFrame:
     """``user::movie::rating[::ts[::...]]`` lines with typed fields.
 
     Valid: at least three fields, integer user and movie ids, a decimal rating.
     ``ts`` is field 4 as an integer, NULL when absent or not an integer.
     """
-    f = P.split_fields(value)
-    stripped = P.strip_one_cr(value)
     reason = _first_failure(
-        (F.trim(stripped) != "", "blank line"),
-        (F.size(f) >= 3, "fewer than three fields"),
-        (P.is_integer_text(P.field(f, 1)), "user id is not an integer"),
-        (P.is_integer_text(P.field(f, 2)), "movie id is not an integer"),
-        (P.is_decimal_text(P.field(f, 3)), "rating is not a number"),
+        (~_blank(), "blank line"),
+        (F.size("_f") >= 3, "fewer than three fields"),
+        (P.is_integer_text(P.field("_f", 1)), "user id is not an integer"),
+        (P.is_integer_text(P.field("_f", 2)), "movie id is not an integer"),
+        (P.is_decimal_text(P.field("_f", 3)), "rating is not a number"),
     )
-    return (lines
-            .withColumn("_f", f)
+    return (_split(lines, value)
             .withColumn("reason", reason)
             .withColumn("is_valid", F.col("reason").isNull())
             .withColumn("user_id", P.to_long(P.field("_f", 1)))
@@ -56,16 +62,13 @@ def parse_rating_lines(lines: DataFrame, value: str = "value") -> DataFrame:
 
 def parse_movie_lines(lines: DataFrame, value: str = "value") -> DataFrame:
     """``movie::title::genres`` lines. Valid: three or more fields, integer id, non-empty genres."""
-    f = P.split_fields(value)
-    stripped = P.strip_one_cr(value)
     reason = _first_failure(
-        (F.trim(stripped) != "", "blank line"),
-        (F.size(f) >= 3, "fewer than three fields"),
-        (P.is_integer_text(P.field(f, 1)), "movie id is not an integer"),
-        (P.field(f, 3) != "", "empty genre list"),
+        (~_blank(), "blank line"),
+        (F.size("_f") >= 3, "fewer than three fields"),
+        (P.is_integer_text(P.field("_f", 1)), "movie id is not an integer"),
+        (P.field("_f", 3) != "", "empty genre list"),
     )
-    return (lines
-            .withColumn("_f", f)
+    return (_split(lines, value)
             .withColumn("reason", reason)
             .withColumn("is_valid", F.col("reason").isNull())
             .withColumn("movie_id", P.to_long(P.field("_f", 1)))
@@ -76,15 +79,12 @@ def parse_movie_lines(lines: DataFrame, value: str = "value") -> DataFrame:
 
 def parse_user_lines(lines: DataFrame, value: str = "value") -> DataFrame:
     """``user::gender::age::occupation::zip`` lines. Valid: two or more fields and an integer id."""
-    f = P.split_fields(value)
-    stripped = P.strip_one_cr(value)
     reason = _first_failure(
-        (F.trim(stripped) != "", "blank line"),
-        (F.size(f) >= 2, "fewer than two fields"),
-        (P.is_integer_text(P.field(f, 1)), "user id is not an integer"),
+        (~_blank(), "blank line"),
+        (F.size("_f") >= 2, "fewer than two fields"),
+        (P.is_integer_text(P.field("_f", 1)), "user id is not an integer"),
     )
-    return (lines
-            .withColumn("_f", f)
+    return (_split(lines, value)
             .withColumn("reason", reason)
             .withColumn("is_valid", F.col("reason").isNull())
             .withColumn("user_id", P.to_long(P.field("_f", 1)))
