@@ -13,11 +13,17 @@ from pyspark.sql import functions as F
 from cinerank.sources import lines as L
 
 
+# Common names for the charsets Spark's decode accepts.
+CHARSET_ALIASES = {"latin-1": "iso-8859-1", "latin1": "iso-8859-1", "utf8": "utf-8", "ascii": "us-ascii"}
+
+
 def read_lines(spark: SparkSession, path: str, encoding: str = "utf-8") -> DataFrame:
     """Raw lines with their source file. ``encoding='latin-1'`` re-decodes the bytes."""
     df = spark.read.text(path).select("value", F.col("_metadata.file_path").alias("source_file"))
-    if encoding.lower().replace("-", "") not in ("utf8",):
-        df = df.withColumn("value", F.decode(F.col("value").cast("binary"), encoding))
+    charset = CHARSET_ALIASES.get(encoding.lower(), encoding.lower())
+    if charset != "utf-8":
+        # The text source keeps the raw bytes; re-decode them with the file's charset.
+        df = df.withColumn("value", F.decode(F.col("value").cast("binary"), charset))
     return df.withColumn("line_id", F.concat(F.col("source_file"), F.lit(" line "), F.col("value")))
 
 
