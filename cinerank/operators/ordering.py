@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cinerank.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small
 
 
 def _cols(cols) -> list:
@@ -68,17 +67,20 @@ def global_position(df: DataFrame, order: Sequence[Column], out: str = "position
 
 
 def with_group_head(df: DataFrame, keys, order: Sequence[str], values: Sequence[str],
-                    prefix: str = "first_", max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                    prefix: str = "first_") -> DataFrame:
     """Make each group's first row (by ``order``, NULL order values skipped) visible to every row.
 
     The head is found with a ``min`` over a struct - an ordinary aggregate that is
     reduced map-side - and joined back, instead of a window that would sort a hot
     group inside a single task. Output columns are ``prefix + name`` for the
     ``order`` and ``values`` columns; they are NULL for a group with no head.
+    The heads table has one row per group; adaptive execution broadcasts it when
+    its measured size is small and otherwise splits the rows side's skewed
+    partitions, so no size check (a second scan) is needed here.
     """
     keys = _cols(keys)
     fields = list(dict.fromkeys(list(order) + list(values)))
     candidate = F.when(F.col(order[0]).isNotNull(), F.struct(*[F.col(c) for c in fields]))
     heads = df.groupBy(*keys).agg(F.min(candidate).alias("_head")) \
         .select(*keys, *[F.col(f"_head.{c}").alias(prefix + c) for c in fields])
-    return df.join(broadcast_if_small(heads, max_broadcast_rows), keys, "left")
+    return df.join(heads, keys, "left")

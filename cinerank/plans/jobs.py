@@ -1,12 +1,12 @@
-"""The five original batch jobs, end to end from the raw ``.dat`` delivery lines.
+"""The five batch jobs of the ratings service, end to end from the raw ``.dat`` delivery lines.
 
 Each job reads the delivery table(s) of raw lines, parses them with the same
-rules as the original files, keeps the intermediate table the original chained
-through (as Parquet, which also cuts lineage), writes its text output in the
-original line format into a folder that must not exist yet, and returns the
+rules as the ``.dat`` files, keeps the intermediate table between its two stages
+(as Parquet, which also cuts lineage), writes its text output in the
+established line format into a folder that must not exist yet, and returns the
 result rows. Counts of read and malformed lines are written as a report.
 
-``strict=True`` (the original behaviour) fails the whole job on the first
+``strict=True`` (the default) fails the whole job on the first
 malformed line and delivers nothing; ``strict=False`` skips and counts them.
 """
 
@@ -187,7 +187,7 @@ def male_rating_band_job(spark: SparkSession, data_dir: str, genres: str = "Acti
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) for the jobs' lenient results. The parsing rules are
+# DuckDB SQL for the jobs' lenient results. The parsing rules are
 # written once as common table expressions and combined per job.
 
 def with_ctes(*ctes: str) -> str:

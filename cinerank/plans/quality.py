@@ -83,8 +83,9 @@ def current_ratings(ratings: DataFrame) -> DataFrame:
 def latest_rating_per_pair(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Current rating of each user for each movie, written as a table keyed by (user, movie)."""
     out = run_dir(spark, out_dir, "latest-rating-per-pair")
-    current_ratings(src.ratings(spark, data_dir)) \
-        .repartition("user_id").sortWithinPartitions("user_id", "movie_id") \
+    # The aggregate is already hash-partitioned by (user, movie), which a hot user
+    # cannot skew; sorting inside each file keeps key ranges tight for lookups.
+    current_ratings(src.ratings(spark, data_dir)).sortWithinPartitions("user_id", "movie_id") \
         .write.mode("errorifexists").parquet(path_join(out, "current_ratings"))
     return spark.read.parquet(path_join(out, "current_ratings"))
 

@@ -1,6 +1,6 @@
 """Reports over the archive tables (movies, users, ratings).
 
-The five questions the original batch jobs answered, over typed tables:
+The five classic questions of the ratings service, over typed tables:
 
 * :func:`top_rated_movies` - the k highest mean ratings;
 * :func:`genre_counts` - movies per genre token;

@@ -1,4 +1,4 @@
-"""Reading the original ``.dat`` files and writing text results.
+"""Reading ``.dat`` files and writing text results.
 
 The ``.dat`` readers take a file or folder of ``::``-delimited lines and apply
 the same line rules as the delivery tables. A line's identity for error

@@ -102,3 +102,16 @@ def test_recommendations_are_unseen_and_ranked(spark, root):
         assert [r.rank for r in rows] == list(range(1, len(rows) + 1))
         assert len(rows) <= 10
         assert all(rows[i].score >= rows[i + 1].score for i in range(len(rows) - 1))
+
+
+@pytest.mark.parametrize("items_per_block,users_per_chunk", [(1024, 200_000), (70, 90)])
+def test_co_occurrence_layouts_agree_with_sql(spark, root, items_per_block, users_per_chunk):
+    from tests.conftest import assert_same_rows, duck_rows, rows_of
+    data_dir = os.path.join(root, "odd")
+    con = duck(data_dir)
+    pairs = graphs.co_rated_movie_pairs(spark, data_dir, items_per_block=items_per_block,
+                                        users_per_chunk=users_per_chunk)
+    assert_same_rows(rows_of(pairs), duck_rows(con, graphs.CO_RATED_MOVIE_PAIRS_SQL))
+    neighbours = graphs.movie_similarity_neighbours(spark, data_dir, items_per_block=items_per_block,
+                                                    users_per_chunk=users_per_chunk)
+    assert_same_rows(rows_of(neighbours), duck_rows(con, graphs.MOVIE_SIMILARITY_NEIGHBOURS_SQL))
