@@ -109,3 +109,26 @@ SELECT user_id, movie_id, count(*) AS n_rows, count(DISTINCT rating) AS n_values
        max(ts) AS last_ts
 FROM ratings GROUP BY user_id, movie_id HAVING count(*) >= 2
 """
+
+
+def duplicate_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Titles entered under several movie ids: same base title and release year, different ids.
+
+    Output: base_title, year (NULL when the titles carry none), n_ids and the ids in ascending order.
+    """
+    movies = src.movies(spark, data_dir).select("movie_id", TT.base_title("title").alias("base_title"),
+                                                TT.release_year("title").alias("year"))
+    return movies.groupBy("base_title", "year").agg(
+        F.count_distinct("movie_id").alias("n_ids"), F.array_sort(F.collect_set("movie_id")).alias("movie_ids")) \
+        .filter(F.col("n_ids") > 1)
+
+
+DUPLICATE_TITLES_SQL = """
+WITH m AS (SELECT movie_id,
+       CASE WHEN regexp_matches(title, '\\(([0-9]{4})\\) *$')
+            THEN rtrim(regexp_replace(title, ' *\\([0-9]{4}\\) *$', ''), ' ') ELSE rtrim(title, ' ') END AS base_title,
+       CASE WHEN regexp_matches(title, '\\(([0-9]{4})\\) *$')
+            THEN CAST(regexp_extract(title, '\\(([0-9]{4})\\) *$', 1) AS INTEGER) END AS year FROM movies)
+SELECT base_title, year, count(DISTINCT movie_id) AS n_ids, list_sort(list(DISTINCT movie_id)) AS movie_ids
+FROM m GROUP BY base_title, year HAVING count(DISTINCT movie_id) > 1
+"""

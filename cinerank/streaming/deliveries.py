@@ -88,24 +88,24 @@ def on_time_batches(lines: DataFrame, out_dir: str, handle: Callable[[DataFrame,
     """Run ``handle(on_time_rows, batch_id)`` for every delivery, late lines removed.
 
     Rows are valid lines with a ``ts``: line_id, drop_id, arrived_at, user_id,
-    movie_id, rating, ts, event_time (epoch seconds, fractional). Writes
+    movie_id, rating, ts, event_us (event time in epoch microseconds). Writes
     ``_watermark`` (largest event time per batch) and ``late`` (late lines per
     delivery) under ``out_dir``.
     """
     spark = lines.sparkSession
     marks, late_path = path_join(out_dir, "_watermark"), path_join(out_dir, "late")
     timed = valid_rating_lines(lines).filter(F.col("ts").isNotNull()) \
-        .withColumn("event_time", F.least(F.col("ts").cast("double"), F.unix_micros("arrived_at") / 1e6))
+        .withColumn("event_us", F.least(F.col("ts") * 1_000_000, F.unix_micros("arrived_at")))
 
     def process(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        earlier = _read_batches(spark, marks, "max_event_time DOUBLE").filter(F.col("batch_id") < batch_id)
-        seen = earlier.agg(F.max("max_event_time")).first()[0]
-        is_late = F.lit(False) if seen is None else F.col("ts") < F.lit(seen - late_after)
+        earlier = _read_batches(spark, marks, "max_event_us BIGINT").filter(F.col("batch_id") < batch_id)
+        seen = earlier.agg(F.max("max_event_us")).first()[0]
+        is_late = F.lit(False) if seen is None else F.col("ts") * 1_000_000 < F.lit(seen - late_after * 1_000_000)
         handle(batch.filter(~is_late), batch_id)
         batch.groupBy("drop_id").agg(F.count_if(is_late).alias("n_late")) \
             .write.mode("overwrite").parquet(f"{late_path}/batch_id={batch_id}")
-        batch.agg(F.max("event_time").alias("max_event_time")) \
+        batch.agg(F.max("event_us").alias("max_event_us")) \
             .write.mode("overwrite").parquet(f"{marks}/batch_id={batch_id}")
         batch.unpersist()
 
