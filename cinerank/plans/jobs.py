@@ -15,9 +15,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from cinerank.functions import tags as T
 from cinerank.operators import aggregates as A
 from cinerank.operators import filters as P
 from cinerank.operators import joins as J
