@@ -115,3 +115,25 @@ def test_co_occurrence_layouts_agree_with_sql(spark, root, items_per_block, user
     neighbours = graphs.movie_similarity_neighbours(spark, data_dir, items_per_block=items_per_block,
                                                     users_per_chunk=users_per_chunk)
     assert_same_rows(rows_of(neighbours), duck_rows(con, graphs.MOVIE_SIMILARITY_NEIGHBOURS_SQL))
+
+
+def test_holdout_beats_the_global_mean(spark, root):
+    from pyspark.sql import functions as F
+    data_dir = os.path.join(root, "sf0.01")
+    scored = models.rating_prediction_holdout(spark, data_dir).cache()
+    assert scored.count() > 0
+    assert scored.filter(F.col("prediction").isNull()).count() == 0
+    # the held-out set's own mean: a stronger naive predictor than the training mean
+    test_mean = scored.agg(F.avg("rating")).first()[0]
+    rmse = scored.agg(F.sqrt(F.avg(F.col("error") ** 2))).first()[0]
+    naive = scored.agg(F.sqrt(F.avg((F.col("rating") - F.lit(test_mean)) ** 2))).first()[0]
+    assert rmse < naive
+
+
+def test_taste_clusters_cover_every_rated_movie_once(spark, root):
+    data_dir = os.path.join(root, "sf0.001")
+    rows = models.movie_taste_clusters(spark, data_dir, clusters=4).collect()
+    rated = {r[0] for r in duck(data_dir).execute(
+        "SELECT DISTINCT movie_id FROM ratings WHERE rating IS NOT NULL").fetchall()}
+    assert sorted(r.movie_id for r in rows) == sorted(rated)
+    assert {r.cluster for r in rows} <= set(range(4))
