@@ -131,11 +131,16 @@ WHERE genre <> ''
 """
 
 
-def titles_with_genres(spark: SparkSession, data_dir: str,
-                       wanted: Sequence[str] = ("Comedy", "Romance")) -> DataFrame:
-    """Titles of movies carrying every wanted genre, ignoring case; equal titles repeat."""
+def titles_with_genres(spark: SparkSession, data_dir: str, wanted: Sequence[str] = ("Comedy", "Romance"),
+                       as_written: bool = False) -> DataFrame:
+    """Titles of movies carrying every wanted genre, ignoring case; equal titles repeat.
+
+    ``as_written=True`` also passes movies with more genre pieces than were
+    requested, the predicate some existing outputs were produced with.
+    """
     movies = src.movies(spark, data_dir).select("title", "genres_raw")
-    return P.filter_all_tags(movies, "genres_raw", wanted).select("title")
+    keep = P.filter_all_tags_as_written if as_written else P.filter_all_tags
+    return keep(movies, "genres_raw", wanted).select("title")
 
 
 TITLES_WITH_GENRES_SQL = """
@@ -170,16 +175,27 @@ WHERE contains(title || '::' || coalesce(genres_raw, ''), 'Action')
 """
 
 
-def top_rated_in_genre(spark: SparkSession, data_dir: str, genre: str = "Action", k: int = 10) -> DataFrame:
+def top_rated_in_genre(spark: SparkSession, data_dir: str, genre: str = "Action", k: int = 10,
+                       match: str = "token", unrated: float | None = None) -> DataFrame:
     """The k best-rated catalogue movies carrying one genre token (case-sensitive, whole token).
 
     Ratings are averaged before the join, so the join sees one row per movie; the
     genre filter is applied to the catalogue before it meets the averages.
+    ``match="substring"`` instead searches ``title::genres`` for the text, and
+    ``unrated=1.1`` keeps catalogue movies without ratings at that score.
     """
     means = movie_means(src.ratings(spark, data_dir)).select("movie_id", "avg_rating")
-    movies = P.filter_tag(src.movies(spark, data_dir).select("movie_id", "title", "genres_raw"),
-                          "genres_raw", genre)
-    joined = J.lookup_join(means, movies, "movie_id")
+    movies = src.movies(spark, data_dir).select("movie_id", "title", "genres_raw")
+    if match == "token":
+        movies = P.filter_tag(movies, "genres_raw", genre)
+    elif match == "substring":
+        movies = P.filter_contains(movies, ["title", "genres_raw"], genre)
+    else:
+        raise ValueError("match must be 'token' or 'substring'")
+    if unrated is None:
+        joined = J.lookup_join(means, movies, "movie_id")
+    else:
+        joined = J.lookup_join_with_default(movies, means, "movie_id", {"avg_rating": float(unrated)})
     return O.top_k(joined.select("movie_id", "title", "genres_raw", "avg_rating"), "avg_rating", k)
 
 

@@ -44,6 +44,14 @@ def test_titles_with_genres_stated_and_as_written(spark, folder):
     assert as_written == ["Beta (1991)", "Delta (1993)", "Eta: Part II (1996)", "Gamma (1992)"]
 
 
+def test_survey_options_on_archive_reports(spark, folder):
+    as_written = sorted(r.title for r in reports.titles_with_genres(spark, folder, as_written=True).collect())
+    assert as_written == ["Beta (1991)", "Delta (1993)", "Eta: Part II (1996)", "Gamma (1992)"]
+    assert pairs(reports.top_rated_in_genre(spark, folder, match="substring")) == [(4, 4.0), (5, 4.0), (1, THIRD)]
+    assert pairs(reports.top_rated_in_genre(spark, folder, match="substring", unrated=1.1)) == [
+        (4, 4.0), (5, 4.0), (1, THIRD), (6, 1.1)]
+
+
 def test_top_rated_in_genre(spark, folder):
     assert pairs(reports.top_rated_in_genre(spark, folder)) == [(4, 4.0), (1, THIRD)]
     assert pairs(jobs.top_action_movies_job(spark, folder)) == [(4, 4.0), (1, THIRD)]
