@@ -88,25 +88,30 @@ def on_time_batches(lines: DataFrame, out_dir: str, handle: Callable[[DataFrame,
     """Run ``handle(on_time_rows, batch_id)`` for every delivery, late lines removed.
 
     Rows are valid lines with a ``ts``: line_id, drop_id, arrived_at, user_id,
-    movie_id, rating, ts, event_us (event time in epoch microseconds). Writes
-    ``_watermark`` (largest event time per batch) and ``late`` (late lines per
-    delivery) under ``out_dir``.
+    movie_id, rating, ts, event_us (event time in epoch microseconds). Each
+    batch writes one small ``late`` table row per delivery: its late lines and
+    the batch's largest event time. Those maxima are kept in memory as well and
+    reloaded from ``late`` when the query restarts, so a replayed batch is judged
+    by exactly the batches before it.
     """
     spark = lines.sparkSession
-    marks, late_path = path_join(out_dir, "_watermark"), path_join(out_dir, "late")
+    late_path = path_join(out_dir, "late")
     timed = valid_rating_lines(lines).filter(F.col("ts").isNotNull()) \
         .withColumn("event_us", F.least(F.col("ts") * 1_000_000, F.unix_micros("arrived_at")))
+    schema = "drop_id INT, n_late BIGINT, max_event_us BIGINT"
+    maxima = {int(r["batch_id"]): r["m"] for r in _read_batches(spark, late_path, schema)
+              .groupBy("batch_id").agg(F.max("max_event_us").alias("m")).collect()}
 
     def process(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        earlier = _read_batches(spark, marks, "max_event_us BIGINT").filter(F.col("batch_id") < batch_id)
-        seen = earlier.agg(F.max("max_event_us")).first()[0]
+        seen = max((m for b, m in maxima.items() if b < batch_id and m is not None), default=None)
         is_late = F.lit(False) if seen is None else F.col("ts") * 1_000_000 < F.lit(seen - late_after * 1_000_000)
         handle(batch.filter(~is_late), batch_id)
-        batch.groupBy("drop_id").agg(F.count_if(is_late).alias("n_late")) \
-            .write.mode("overwrite").parquet(f"{late_path}/batch_id={batch_id}")
-        batch.agg(F.max("event_us").alias("max_event_us")) \
-            .write.mode("overwrite").parquet(f"{marks}/batch_id={batch_id}")
+        report = batch.groupBy("drop_id").agg(F.count_if(is_late).alias("n_late"),
+                                              F.max("event_us").alias("max_event_us"))
+        report.write.mode("overwrite").parquet(f"{late_path}/batch_id={batch_id}")
+        maxima[batch_id] = spark.read.parquet(f"{late_path}/batch_id={batch_id}") \
+            .agg(F.max("max_event_us")).first()[0]
         batch.unpersist()
 
     return run_available(timed.writeStream.foreachBatch(process), path_join(out_dir, "_checkpoints/on_time"))
