@@ -1,4 +1,4 @@
-"""Operators and sources on small made-up rows, including odd ones."""
+"""Operators and sources on small rows made up for these tests, odd and malformed ones included."""
 
 from __future__ import annotations
 
