@@ -110,3 +110,25 @@ def test_strict_read_names_the_bad_line(spark, tmp_path):
                   "value": ["1::2::4::5", "1::x::4::5"]}).to_parquet(tmp_path / "rating_lines.parquet", index=False)
     with pytest.raises(Exception, match="malformed line 2"):
         deliveries.rating_lines_strict_read(spark, str(tmp_path)).collect()
+
+
+def test_reingesting_a_delivery_replaces_it(spark, folder, tmp_path):
+    out = str(tmp_path / "ingest")
+    first = deliveries.rating_lines_ingest(spark, folder, out_dir=out).count()
+    again = deliveries.rating_lines_ingest(spark, folder, out_dir=out, drops=[2]).count()
+    assert first == again == 14
+    counts = {r.drop_id: (r.n_valid, r.n_malformed) for r in spark.read.parquet(out + "/counts").collect()}
+    assert counts == {1: (7, 0), 2: (7, 0)}
+
+
+def test_archive_append_is_idempotent(spark, folder, tmp_path):
+    out = str(tmp_path / "archive")
+    first = deliveries.ratings_archive_append(spark, folder, out_dir=out)
+    n_first = first.count()
+    assert n_first == 28 and first.filter("line_id IS NULL").count() == 14
+    assert deliveries.ratings_archive_append(spark, folder, out_dir=out).count() == n_first
+
+
+def test_catalogue_merge_prefers_delivery(spark, folder):
+    merged = {r.movie_id: r.source for r in deliveries.movies_catalogue_merge(spark, folder).collect()}
+    assert set(merged) == {1, 2, 3, 4, 5, 6, 7, 10} and set(merged.values()) == {"delivery"}
