@@ -36,3 +36,9 @@ def test_no_python_in_core_reports(spark, root):
 def test_top_k_per_group_is_limited_before_the_shuffle(spark, root):
     text = plan(activity.movie_time_to_ten_ratings(spark, os.path.join(root, "sf0.01")))
     assert "WindowGroupLimit" in text and "Partial" in text
+
+
+def test_catalogue_lookups_broadcast_the_checked_side(spark, root):
+    d = os.path.join(root, "sf0.01")
+    assert "BroadcastHashJoin" in plan(reports.movie_averages_with_details(spark, d))
+    assert "BroadcastHashJoin" in plan(reports.movies_with_default_average(spark, d))
