@@ -36,13 +36,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
+from cinerank import schemas
 from cinerank.functions import timeparts as TP
 from cinerank.operators import filters as P
 from cinerank.operators.sessions import sessions
 from cinerank.plans.common import path_join
 from cinerank.sources import lines as L
 
-RATING_LINES_SCHEMA = "line_id BIGINT, drop_id INT, arrived_at TIMESTAMP, value STRING"
+RATING_LINES_SCHEMA = schemas.RATING_LINES
 LATE_AFTER_SECONDS = 72 * 3600
 
 

@@ -55,3 +55,11 @@ def test_bucketed_sessions_equal_a_single_ordered_pass(spark, events, bucket):
     got = sorted(tuple(r) for r in sessions(df, "u", "ts", 1800, bucket_seconds=bucket)
                  .select("u", "session_start", "session_end", "n_rows").collect())
     assert got == sorted(expected)
+
+
+def test_stored_tables_match_the_declared_schemas(spark, root):
+    from cinerank import schemas
+    for name, ddl in schemas.BY_TABLE.items():
+        stored = src.read_table(spark, os.path.join(root, "sf0.001"), name).schema
+        declared = spark.createDataFrame([], ddl).schema
+        assert [(f.name, f.dataType) for f in stored] == [(f.name, f.dataType) for f in declared], name
