@@ -63,3 +63,13 @@ def test_stored_tables_match_the_declared_schemas(spark, root):
         stored = src.read_table(spark, os.path.join(root, "sf0.001"), name).schema
         declared = spark.createDataFrame([], ddl).schema
         assert [(f.name, f.dataType) for f in stored] == [(f.name, f.dataType) for f in declared], name
+
+
+def test_semi_and_anti_joins_partition_their_input(spark, root):
+    from cinerank.operators import joins as J
+    d = os.path.join(root, "odd")
+    ratings, users = src.ratings(spark, d), src.users(spark, d)
+    kept = J.matched_keys(ratings, users, "user_id")
+    dropped = J.unmatched_keys(ratings, users, "user_id")
+    assert kept.count() + dropped.count() == ratings.count()
+    assert kept.join(dropped, ["user_id"], "left_semi").count() == 0
