@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from cinerank.session import checkpoint_root
 
 
 def bipartite_components(edges: DataFrame, left: str, right: str, max_iter: int = 100) -> tuple[DataFrame, DataFrame]:
@@ -17,6 +18,7 @@ def bipartite_components(edges: DataFrame, left: str, right: str, max_iter: int
 
     Returns ``(left_labels(left, component), right_labels(right, component))``.
     """
+    checkpoint_root(edges.sparkSession)
     edges = edges.select(left, right).distinct().checkpoint()
     labels = edges.select(right).distinct().withColumn("component", F.col(right)).checkpoint()
     for _ in range(max_iter):

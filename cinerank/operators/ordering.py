@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from cinerank.session import checkpoint_root
 
 
 
@@ -52,6 +53,7 @@ def global_position(df: DataFrame, order: Sequence[Column], out: str = "position
     (a window over one row per partition), and a row's position is its offset
     plus its index inside the partition.
     """
+    checkpoint_root(df.sparkSession)
     sorted_ = df.orderBy(*order) \
         .withColumn("_pid", F.spark_partition_id()) \
         .withColumn("_mid", F.monotonically_increasing_id())

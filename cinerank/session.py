@@ -48,14 +48,18 @@ def build_session(master: str | None = None, app_name: str = "cinerank",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    When the setting is missing on a local master (a laptop or a test), a new
-    temporary folder is created and registered; on a cluster a missing setting is
-    an error, since a machine-local folder is not visible to other executors.
+    Also makes sure ``DataFrame.checkpoint()`` writes there. When the setting is
+    missing on a local master (a laptop or a test), a new temporary folder is
+    created and registered; on a cluster a missing setting is an error, since a
+    machine-local folder is not visible to other executors.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if root:
+        if not spark.sparkContext.getCheckpointDir():
+            # DataFrame.checkpoint() writes to the SparkContext's folder; point it at the setting.
+            spark.sparkContext.setCheckpointDir(root)
         return root.rstrip("/")
     if spark.sparkContext.master.startswith("local"):
         root = tempfile.mkdtemp(prefix="cinerank-")
