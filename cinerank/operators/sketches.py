@@ -45,22 +45,26 @@ def heavy_hitters(df: DataFrame, key: str, share: float, counters: int = 2000, o
     ``share * N`` rows and, when counters + 1 >= 2 / share, none with fewer than
     ``share * N / 2``.
     """
-    schema = f"{key} long, _c long"
+    schema = f"{key} long, _c long, _n long"
 
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts = pd.Series(dtype="int64")
+        rows = 0
         for batch in batches:
-            counts = counts.add(batch[key].value_counts(), fill_value=0)
+            rows += len(batch)
+            keys = batch[key].dropna()
+            counts = counts.add(keys.value_counts(), fill_value=0)
             if len(counts) > counters:
                 cut = counts.nlargest(counters + 1).iloc[-1]
                 counts = counts[counts > cut] - cut
-        if not counts.empty:
-            yield pd.DataFrame({key: counts.index.astype("int64"), "_c": counts.values.astype("int64")})
+        frame = pd.DataFrame({key: counts.index.astype("int64"), "_c": counts.values.astype("int64"), "_n": 0})
+        # One extra row carries the partition's row count, so the total needs no second scan.
+        total = pd.DataFrame({key: pd.array([None], dtype="Int64"), "_c": [0], "_n": [rows]})
+        yield pd.concat([frame, total], ignore_index=True)
 
-    rows = df.select(key).filter(F.col(key).isNotNull())
-    estimates = rows.mapInPandas(summarise, schema).groupBy(key).agg(F.sum("_c").alias(out))
-    # One row with the total; joined on a constant so the plan stays a (broadcast) equi-join.
-    total = df.agg(F.count(F.lit(1)).alias("_total")).withColumn("_one", F.lit(1))
-    threshold = F.lit(share) * F.col("_total") - F.col("_total") / F.lit(counters + 1)
-    return estimates.withColumn("_one", F.lit(1)).join(F.broadcast(total), "_one") \
-        .filter(F.col(out) >= threshold).select(key, out)
+    # Summaries are at most ``counters + 1`` rows per task: small enough to keep.
+    summaries = df.select(key).mapInPandas(summarise, schema).cache()
+    n_total = summaries.agg(F.sum("_n")).first()[0] or 0
+    threshold = share * n_total - n_total / (counters + 1)
+    estimates = summaries.filter(F.col(key).isNotNull()).groupBy(key).agg(F.sum("_c").alias(out))
+    return estimates.filter(F.col(out) >= F.lit(threshold))
