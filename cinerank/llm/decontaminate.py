@@ -2,7 +2,9 @@
 
 The benchmark's word windows form a small table that is sent to every executor
 after its size was checked (beyond the limit the same join runs as a shuffle).
-Each document's windows are hashed and looked up; hits are verified word by word.
+Documents are scanned in strides: a window's first half fits between two of them, so
+only some parts of a text are hashed and looked up, yet every window that occurs is
+met. Hits are then verified word by word.
 Everything runs as DataFrame expressions.
 """
 
@@ -23,31 +25,16 @@ def words(text: Column) -> Column:
     return F.array_remove(F.split(ascii_lower(text), BETWEEN_WORDS), "")
 
 
-def _with_window_hashes(table: DataFrame, length: int) -> DataFrame:
-    """Add ``_hashes``: one hash for each run of ``length`` words of ``_words``.
-
-    Runs double in length from step to step, so ten words cost four steps, not ten.
-    """
-    table, have = table.withColumn("_hashes", F.transform("_words", lambda w: F.xxhash64(w))), 1
-    while have < length:
-        step = min(have, length - have)
-        pairs = F.greatest(F.size("_hashes") - step, F.lit(0))
-        table = table.withColumn("_hashes", F.zip_with(
-            F.slice("_hashes", 1, pairs), F.slice("_hashes", step + 1, pairs), lambda x, y: F.xxhash64(x, y)))
-        have += step
-    return table
-
-
 def benchmark_windows(benchmark: DataFrame, window: int = 10) -> DataFrame:
     """Distinct word windows of the items: (window_words, window_length, item_ids).
 
     An item shorter than ``window`` words is one window of its own length; an item
     without words (or with null text) has none. Repeated items count once.
     """
-    items = benchmark.select(F.col("item_id").cast("string").alias("item_id"),
-                             words(text_or_empty()).alias("w")).where(F.size("w") > 0)
-    starts = F.sequence(F.lit(1), F.greatest(F.size("w") - window + 1, F.lit(1)))
-    return items.select("item_id", F.explode(F.transform(starts, lambda i: F.slice("w", i, window))).alias("window_words")) \
+    items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), words(text_or_empty()).alias("_words"))
+    last = F.greatest(F.size("_words") - window + 1, F.lit(1))
+    return items.select("item_id", "_words", F.explode_outer(F.sequence(F.lit(1), last)).alias("_at")) \
+        .select("item_id", F.slice("_words", F.col("_at"), window).alias("window_words")).where(F.size("window_words") > 0) \
         .groupBy("window_words").agg(F.collect_set("item_id").alias("item_ids")) \
         .withColumn("window_length", F.size("window_words"))
 
@@ -82,23 +69,30 @@ def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame, window:
                              words(text_or_empty()).alias("_words"))
     found = None
     for length in sorted(sizes["lengths"]) or [window]:
-        known = _with_window_hashes(windows.where(F.col("window_length") == length)
-                                    .withColumnRenamed("window_words", "_words"), length) \
-            .select(F.get("_hashes", F.lit(0)).alias("_hash"), F.col("_words").alias("known"), "item_ids")
-        if (sizes["bytes"] or 0) <= max_broadcast_bytes:
+        # Of any run of ``length`` words, one part of ``part`` words starts at a multiple of ``stride``.
+        part = (length + 1) // 2
+        stride = length - part + 1
+        known = windows.where(F.col("window_length") == length) \
+            .select("*", F.explode(F.sequence(F.lit(0), F.lit(length - part))).alias("_offset")) \
+            .select(F.xxhash64(F.slice("window_words", F.col("_offset") + 1, part)).alias("_hash"),
+                    "_offset", F.col("window_words").alias("known"), "item_ids")
+        if (sizes["bytes"] or 0) * stride <= max_broadcast_bytes:
             known = F.broadcast(known)
+        starts = F.sequence(F.lit(0), F.greatest(F.size("_words") - part, F.lit(0)), F.lit(stride))
+        parts = F.transform(starts, lambda at: F.xxhash64(F.slice("_words", at + 1, part)))
         # "Outer", since for a plain explode Spark first computes all hashes once more to drop empty lists.
-        hits = _with_window_hashes(keyed, length) \
-            .select("_id", "_text", F.posexplode_outer("_hashes").alias("start", "_hash")).join(known, "_hash") \
-            .select("_id", "_text", F.struct("start", "known", "item_ids").alias("hit"))
+        hits = keyed.select("_id", "_text", F.posexplode_outer(parts).alias("_part", "_hash")).join(known, "_hash") \
+            .select("_id", "_text", F.struct((F.col("_part") * stride - F.col("_offset")).alias("start"), "known", "item_ids").alias("hit")) \
+            .where("hit.start >= 0")
         found = hits if found is None else found.unionAll(hits)
     found = found.groupBy("_id", "_text").agg(F.collect_set("hit").alias("_hits"))
 
     def verified(hit: Column) -> Column:
         return F.slice("_words", hit["start"] + 1, F.size(hit["known"])) == hit["known"]
 
-    return documents.withColumn("_words", words(text_or_empty())) \
+    return documents \
         .join(found, same(F.col("doc_id"), F.col("_id")) & (F.xxhash64(text_or_empty()) == F.col("_text")), "left") \
+        .withColumn("_words", words(text_or_empty())) \
         .withColumn("_hits", F.filter("_hits", verified)) \
         .withColumn("spans", F.when(F.size("_hits") > 0, _merged(F.transform("_hits", lambda hit: F.struct(
             hit["start"].alias("start"), (hit["start"] + F.size(hit["known"])).alias("end")))))) \

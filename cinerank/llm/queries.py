@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinerank.llm import chat, decontaminate, line_dedup, packing, quality
+from cinerank.llm import chat, decontaminate, line_dedup, packing, quality, toxicity
 from cinerank.session import checkpoint_root, table_path
 
 
@@ -56,3 +56,28 @@ def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.withColumn("n_hit", decontaminate.n_hit(F.col("spans"))).select(
         "doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def _held_out(doc_id: Column) -> Column:
+    """A fixed fifth of all documents, whose labels no model learns from."""
+    return F.crc32(doc_id.cast("string")) % 5 == 0
+
+
+def learned_lexicon(spark: SparkSession, documents: DataFrame, labels: DataFrame, max_examples: int = 30_000) -> toxicity.Lexicon:
+    """Learn the toxicity lexicon from at most ``max_examples`` labelled documents outside the held-out fifth.
+
+    Which ones is decided by a hash of their ids, so it does not depend on their order.
+    """
+    checkpoint_root(spark)
+    chosen = labels.where(F.col("toxic").isNotNull() & ~_held_out(F.col("doc_id"))).groupBy("doc_id").agg(F.max("toxic").alias("toxic")) \
+        .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
+    examples = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic")
+    return toxicity.learn_lexicon(examples.repartition(spark.sparkContext.defaultParallelism).checkpoint())
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its toxicity score and verdict, and whether its label was held out from learning."""
+    documents = _table(spark, data_dir, "documents").select("doc_id", "text")
+    lexicon = learned_lexicon(spark, documents, _table(spark, data_dir, "labels").select("doc_id", "toxic"))
+    return toxicity.score_toxicity(documents, lexicon).select(
+        "doc_id", F.coalesce(_held_out(F.col("doc_id")), F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
