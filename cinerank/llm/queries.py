@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinerank.llm import chat, decontaminate, line_dedup, packing, quality, toxicity
+from cinerank.llm import chat, decontaminate, line_dedup, near_dup, packing, quality, toxicity
 from cinerank.session import checkpoint_root, table_path
 
 
@@ -81,3 +81,10 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     lexicon = learned_lexicon(spark, documents, _table(spark, data_dir, "labels").select("doc_id", "toxic"))
     return toxicity.score_toxicity(documents, lexicon).select(
         "doc_id", F.coalesce(_held_out(F.col("doc_id")), F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: the smallest doc_id among its near-copies, itself included."""
+    documents = _table(spark, data_dir, "documents").select("doc_id", "text")
+    classes = near_dup.near_duplicate_classes(documents)
+    return documents.select("doc_id", near_dup.text_key()).join(classes, "text_key").select("doc_id", "class_id")
