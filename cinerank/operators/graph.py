@@ -1,4 +1,4 @@
-"""Connected components of a bipartite graph given as an edge table."""
+"""Connected components of a graph given as an edge table."""
 
 from __future__ import annotations
 
@@ -8,32 +8,42 @@ from pyspark.sql import functions as F
 from cinerank.session import checkpoint_root
 
 
-def bipartite_components(edges: DataFrame, left: str, right: str, max_iter: int = 100) -> tuple[DataFrame, DataFrame]:
-    """Label every node with the smallest ``right`` id of its connected component.
+def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:
+    """``(node, component)`` for every node with an edge to another; the label is the component's smallest node.
+
+    Each round replaces edges by edges to smaller nodes: first every node links its
+    larger neighbours to its smallest one, then its smaller ones. Components turn into
+    stars after a number of rounds that grows with the logarithm of their size, also
+    for long chains, and the loop ends only when nothing changes. Edges are
+    checkpointed every round. Edges with a null end are left out.
+    """
+    checkpoint_root(edges.sparkSession)
+    links = edges.select(F.col(a).alias("u"), F.col(b).alias("v")).where("u != v").distinct().checkpoint()
+    before = None
+    while True:
+        both = links.unionAll(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        smallest = both.groupBy("u").agg(F.min("v").alias("m")).withColumn("m", F.least("u", "m"))
+        larger = both.where("v > u").join(smallest, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        smallest = larger.groupBy("u").agg(F.min("v").alias("m"))
+        links = larger.join(smallest, "u").select("v", "m").where("v != m").unionAll(smallest.select("u", "m")) \
+            .toDF("u", "v").distinct().checkpoint()
+        now = links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("u", "v"))).first()
+        if now == before:
+            return links.toDF("node", "component")
+        before = now
 
-    Min-label propagation alternates right -> left -> right, each step a join
-    and an aggregate (reduced map-side, so a node with millions of edges is no
-    hot spot), followed by pointer jumping on the right side's labels
-    (label := label of label), which shortens long chains geometrically.
-    Stops when no right label changes. Labels are checkpointed every round.
+
+def bipartite_components(edges: DataFrame, left: str, right: str) -> tuple[DataFrame, DataFrame]:
+    """Label every node with the smallest ``right`` id of its connected component.
 
     Returns ``(left_labels(left, component), right_labels(right, component))``.
     """
-    checkpoint_root(edges.sparkSession)
-    edges = edges.select(left, right).distinct().checkpoint()
-    labels = edges.select(right).distinct().withColumn("component", F.col(right)).checkpoint()
-    for _ in range(max_iter):
-        left_labels = edges.join(labels, right).groupBy(left).agg(F.min("component").alias("component"))
-        pulled = edges.join(left_labels, left).groupBy(right).agg(F.min("component").alias("_pulled"))
-        new = labels.join(pulled, right, "left") \
-            .select(right, F.least("component", F.coalesce("_pulled", "component")).alias("component"))
-        jump = new.select(F.col(right).alias("component"), F.col("component").alias("_jump"))
-        new = new.join(jump, "component", "left") \
-            .select(right, F.least("component", F.coalesce("_jump", "component")).alias("component")).checkpoint()
-        changed = new.join(labels.withColumnRenamed("component", "_old"), right) \
-            .filter(F.col("component") != F.col("_old")).limit(1).count()
-        labels = new
-        if changed == 0:
-            break
-    left_labels = edges.join(labels, right).groupBy(left).agg(F.min("component").alias("component"))
-    return left_labels, labels
+    # Right nodes order before left ones, so the smallest node of a component is a right one.
+    nodes = connected_components(edges.select(
+        F.struct(F.lit(0).alias("side"), F.col(right).cast("long").alias("id")).alias("r"),
+        F.struct(F.lit(1).alias("side"), F.col(left).cast("long").alias("id")).alias("l")).where("r.id IS NOT NULL AND l.id IS NOT NULL"), "r", "l")
+    labels = nodes.select("node.side", "node.id", F.col("component.id").alias("component"))
+    rights = labels.where("side = 0").unionByName(nodes.select(
+        F.lit(0).alias("side"), F.col("component.id").alias("id"), F.col("component.id").alias("component")).distinct())
+    return labels.where("side = 1").select(F.col("id").alias(left), "component"), \
+        rights.select(F.col("id").alias(right), "component")
