@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinerank.llm import chat, decontaminate, line_dedup, near_dup, packing, quality, toxicity
+from cinerank.llm import chat, decontaminate, line_dedup, near_dup, packing, quality, span_dedup, toxicity
 from cinerank.session import checkpoint_root, table_path
 
 
@@ -88,3 +88,9 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = _table(spark, data_dir, "documents").select("doc_id", "text")
     classes = near_dup.near_duplicate_classes(documents)
     return documents.select("doc_id", near_dup.text_key()).join(classes, "text_key").select("doc_id", "class_id")
+
+
+def documents_without_repeated_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its text without passages that an earlier document, or the document itself, held before."""
+    documents = _table(spark, data_dir, "documents").select("doc_id", "text")
+    return span_dedup.drop_repeated_spans(documents).select("doc_id", F.col("kept_text").alias("text"), "n_spans")
