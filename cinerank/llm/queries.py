@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinerank.llm import chat, decontaminate, line_dedup, near_dup, packing, quality, span_dedup, toxicity
+from cinerank.llm import chat, decontaminate, line_dedup, near_dup, packing, quality, span_dedup, surrogates, toxicity
 from cinerank.session import checkpoint_root, table_path
 
 
@@ -94,3 +95,13 @@ def documents_without_repeated_spans(spark: SparkSession, data_dir: str) -> Data
     """Per document: its text without passages that an earlier document, or the document itself, held before."""
     documents = _table(spark, data_dir, "documents").select("doc_id", "text")
     return span_dedup.drop_repeated_spans(documents).select("doc_id", F.col("kept_text").alias("text"), "n_spans")
+
+
+def documents_with_surrogates(spark: SparkSession, data_dir: str, key: str | None = None) -> DataFrame:
+    """Per document: its text with surrogates in place of personal data, and how many there are.
+
+    ``key`` is the secret that surrogates depend on; without one, a new one is drawn for this run.
+    """
+    documents = _table(spark, data_dir, "documents").select("doc_id", "text")
+    return surrogates.replace_personal_data(documents, key or secrets.token_hex(16)) \
+        .select("doc_id", F.col("safe_text").alias("text"), "n_entities")
