@@ -7,8 +7,9 @@ distance and not just in vocabulary. Texts with a sketch in common are candidate
 banded alignment of their k-mers decides.
 
 Exact copies are set aside first. A bucket of candidates is compared with one leading
-text, not pair by pair; only texts that this leaves in different groups, but that have
-several sketches in common, are then compared with each other.
+text, not pair by pair, then with a few more. Only texts that this leaves in different
+groups are paired with each other, and only if a signature of each tells that they may be
+similar enough.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from bisect import bisect_left
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
@@ -29,7 +30,8 @@ from cinerank.session import checkpoint_root
 
 _WORDS_PER_KMER = 5
 _MIX = np.uint64(0x9E3779B97F4A7C15)
-_SEEDS = np.random.default_rng(7).integers(1, 1 << 63, 64, dtype="uint64") * np.uint64(2) + np.uint64(1)
+# Odd factors, one for each hash function.
+_SEEDS = np.random.default_rng(7).integers(1, 1 << 63, 1024, dtype="uint64") * np.uint64(2) + np.uint64(1)
 
 
 def kmers(text: str) -> np.ndarray:
@@ -52,19 +54,29 @@ def kmers(text: str) -> np.ndarray:
     return runs + earlier * _SEEDS[-1]
 
 
-def order_min_hash(runs: np.ndarray, sketches: int, minima: int) -> np.ndarray:
-    """For each sketch, one hash of the ``minima`` smallest k-mers in text order."""
-    out = np.empty(sketches, "uint64")
-    for i in range(sketches):
-        scores = runs * _SEEDS[i]
-        chosen = np.sort(np.argpartition(scores, minima)[:minima]) if len(runs) > minima else np.arange(len(runs))
-        value = _SEEDS[i]
-        with np.errstate(over="ignore"):
-            for kmer in runs[chosen]:
-                value = (value ^ kmer) * _MIX
+def sketch_of(runs: np.ndarray, sketches: int, minima: int, n_bits: int) -> np.ndarray:
+    """``sketches`` order min-hashes, then ``n_bits`` bits (up to 1024), 64 in a number.
+
+    An order min-hash combines the ``minima`` smallest k-mers in text order. Each bit is
+    one of the smallest k-mer under one more hash function: two texts with similarity s
+    agree in a share of (1 + s) / 2 of the bits.
+    """
+    order, bits = [], []
+    step = max(1, 4_000_000 // len(runs))
+    for at in range(0, n_bits, step):
+        scores = runs * _SEEDS[at:min(at + step, n_bits), None]
+        bits.append(scores.min(axis=1) & np.uint64(1))
+        if at < sketches:
+            scores = scores[:sketches - at]
+            chosen = np.sort(np.argpartition(scores, minima, axis=1)[:, :minima], axis=1) if len(runs) > minima \
+                else np.tile(np.arange(len(runs)), (len(scores), 1))
+            value = _SEEDS[at:at + len(scores)].copy()
+            for place in chosen.T:
+                value = (value ^ runs[place]) * _MIX
                 value ^= value >> np.uint64(31)
-        out[i] = value
-    return out
+            order.append(value)
+    packed = np.packbits(np.concatenate(bits).astype("uint8")).view("int64")
+    return np.concatenate([np.concatenate(order).view("int64"), packed])
 
 
 def similarity(a: np.ndarray, b: np.ndarray, least: float) -> float:
@@ -119,38 +131,44 @@ def near_duplicate_classes(documents: DataFrame, least: float = 0.8, sketches: i
     """
     checkpoint_root(documents.sparkSession)
 
-    @F.pandas_udf(ArrayType(LongType()))
-    def sketch(texts: pd.Series) -> pd.Series:
-        runs = (kmers(text) for text in texts)
-        return pd.Series([order_min_hash(r, sketches, minima).view("int64") if len(r) else np.empty(0, "int64") for r in runs])
+    def sketch(text: Column, n_bits: int) -> Column:
+        @F.pandas_udf(ArrayType(LongType()))
+        def sketched(texts: pd.Series) -> pd.Series:
+            runs = (kmers(text) for text in texts)
+            return pd.Series([sketch_of(r, sketches, minima, n_bits) if len(r) else np.empty(0, "int64") for r in runs])
+        return sketched(text)
 
     # One row per distinct text; only the sketches travel.
-    distinct = documents.select(text_key(), F.col("doc_id"), sketch(text_or_empty()).alias("sketches")) \
-        .groupBy("text_key").agg(F.min("doc_id").alias("doc_id"), F.first("sketches").alias("sketches")).checkpoint()
-    members = distinct.select("text_key", F.explode("sketches").alias("bucket"))
+    distinct = documents.select(text_key(), F.col("doc_id"), sketch(text_or_empty(), 256).alias("sketch")) \
+        .groupBy("text_key").agg(F.min("doc_id").alias("doc_id"), F.first("sketch").alias("sketch")).checkpoint()
+    members = distinct.select("text_key", F.slice("sketch", sketches + 1, 4).alias("bits"),
+                              F.explode(F.slice("sketch", 1, sketches)).alias("bucket"))
     buckets = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     members = members.join(buckets, "bucket").checkpoint()
 
-    # The text with the most company leads: in a group of edited copies, that is mostly their origin.
-    company = members.groupBy("text_key").agg(F.sum("size").alias("company"))
-    leaders = members.join(company, "text_key").groupBy("bucket").agg(F.max(F.struct("company", "text_key")).alias("lead")) \
-        .select("bucket", F.col("lead.text_key").alias("a"))
     texts = documents.select(text_key(), text_or_empty().alias("text")) \
         .join(members.select("text_key").distinct(), "text_key", "left_semi").dropDuplicates(["text_key"])
-    to_leader = members.join(leaders, "bucket").where("text_key != a").select("a", F.col("text_key").alias("b")).distinct()
-    links = _verified(to_leader, texts, least).checkpoint()
 
-    # What is left: texts of one bucket in different groups. Similar texts share about half of their sketches.
-    groups = connected_components(links, "a", "b")
-    grouped = members.join(distinct.select("text_key", "sketches"), "text_key") \
-        .join(groups, F.col("text_key") == F.col("node"), "left") \
-        .select("bucket", "text_key", F.coalesce("component", "text_key").alias("group"), "sketches")
-    mixed = grouped.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high").select("bucket")
-    grouped = grouped.join(mixed, "bucket")
-    left, right = (grouped.toDF("bucket", key, f"group_{key}", f"sketches_{key}") for key in "ab")
-    rest = left.join(right, (left["bucket"] == right["bucket"]) & (F.col("a") < F.col("b")) & (F.col("group_a") != F.col("group_b"))
-                     & (F.size(F.array_intersect("sketches_a", "sketches_b")) > 1)).select("a", "b").distinct()
-    links = links.unionByName(_verified(rest.join(to_leader.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"], "left_anti"), texts, least))
+    # First the text with the most company leads: in a group of edited copies, that is mostly their origin.
+    company = members.groupBy("text_key").agg(F.sum("size").alias("company"))
+    compared = _pairs(members.withColumn("group", F.col("text_key")),
+                      members.join(company, "text_key").withColumn("group", F.col("text_key")), F.desc("company"), 1, least).checkpoint()
+    links = _verified(compared, texts, least).checkpoint()
+    # Then 16 others for those texts that are not in their group yet, and at last all pairs of groups that are left.
+    for leaders in (16, None):
+        groups = connected_components(links, "a", "b")
+        grouped = members.join(groups, F.col("text_key") == F.col("node"), "left") \
+            .select("bucket", "text_key", F.coalesce("component", "text_key").alias("group"), "bits")
+        mixed = grouped.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high").select("bucket")
+        grouped = grouped.join(mixed, "bucket")
+        if not leaders:
+            # Many texts may be only just too different; four times the bits tell most of those pairs.
+            finer = texts.join(grouped.select("text_key").distinct(), "text_key").select("text_key", sketch(F.col("text"), 1024).alias("finer"))
+            grouped = grouped.drop("bits").join(finer, "text_key").select(
+                "bucket", "text_key", "group", F.slice("finer", sketches + 1, 16).alias("bits"), F.slice("finer", 1, sketches).alias("buckets"))
+        new = _pairs(grouped, grouped, F.xxhash64("text_key"), leaders, least).join(compared, ["a", "b"], "left_anti").checkpoint()
+        links = links.unionByName(_verified(new, texts, least)).checkpoint()
+        compared = compared.unionByName(new)
     groups = connected_components(links, "a", "b")
     classes = distinct.join(groups, F.col("text_key") == F.col("node"), "left") \
         .select("text_key", "doc_id", F.coalesce("component", "text_key").alias("class_key")).checkpoint()
@@ -158,6 +176,38 @@ def near_duplicate_classes(documents: DataFrame, least: float = 0.8, sketches: i
     return classes.join(names, "class_key").select("text_key", "class_key", "class_id")
 
 
+def _pairs(members: DataFrame, leading: DataFrame, order: Column, leaders: int | None, least: float) -> DataFrame:
+    """Distinct pairs (a < b) of texts that may be alike, from each bucket's texts and its first ``leaders`` in ``order``.
+
+    Pairs within a group are left out. Without a number of leaders, every text is one.
+    """
+    if leaders:
+        rank = F.row_number().over(Window.partitionBy("bucket").orderBy(order, "text_key"))
+        leading = leading.withColumn("rank", rank).where(F.col("rank") <= leaders)
+    right = leading.select(F.col("bucket").alias("lead_bucket"), F.col("text_key").alias("lead"), F.col("group").alias("lead_group"),
+                           F.col("bits").alias("lead_bits"), *([] if leaders else [F.col("buckets").alias("lead_buckets")]))
+    new = (F.col("bucket") == F.col("lead_bucket")) & (F.col("group") != F.col("lead_group"))
+    if leaders:
+        pairs = members.join(right, new & (F.col("text_key") != F.col("lead")) & _alike("bits", "lead_bits", least, 4))
+    else:
+        # Texts with several buckets in common meet in the first of them only.
+        pairs = members.join(right, new & (F.col("text_key") < F.col("lead")) & _alike("bits", "lead_bits", least, 16)
+                             & (F.array_min(F.array_intersect("buckets", "lead_buckets")) == F.col("bucket")))
+    return pairs.select(F.least("text_key", "lead").alias("a"), F.greatest("text_key", "lead").alias("b")).distinct()
+
+
+def _alike(bits: str, others: str, least: float, numbers: int) -> Column:
+    """Whether two texts agree in about as many bits as texts with similarity ``least`` do.
+
+    The allowance of 3.5 standard deviations misses one pair in 4,000 just at the limit.
+    """
+    share = (1 + least) / 2
+    total = 64 * numbers
+    allowed = int(total * (1 - share) + 3.5 * (total * share * (1 - share)) ** 0.5)
+    different = [F.bit_count(F.get(bits, F.lit(i)).bitwiseXOR(F.get(others, F.lit(i)))) for i in range(numbers)]
+    return sum(different[1:], different[0]) <= allowed
+
+
 def text_key() -> Column:
     """The 64-bit hash that stands for a text; null counts as empty."""
     return F.xxhash64(text_or_empty()).alias("text_key")
