@@ -106,14 +106,11 @@ def malformed(parsed: DataFrame) -> DataFrame:
 
 
 def strict(parsed: DataFrame, line_id: str = "line_id") -> DataFrame:
-    """Strict read: the job fails on the first malformed line, naming its line id.
-
-    The check sits in a filter, so the optimizer cannot drop it the way it drops
-    an unused validation column.
-    """
-    failure = F.raise_error(F.concat(F.lit("malformed line "), F.col(line_id).cast("string"),
-                                     F.lit(": "), F.col("reason")))
-    return parsed.filter(F.when(F.col("is_valid"), F.lit(True)).otherwise(failure.cast("boolean")))
+    """Strict read: raises an error that names the first malformed line, before any row is delivered."""
+    bad = malformed(parsed).select(line_id, "reason").orderBy(line_id).first()
+    if bad:
+        raise ValueError(f"malformed line {bad[line_id]}: {bad['reason']}")
+    return valid(parsed)
 
 
 def with_genres(movies: DataFrame, raw: str = "genres_raw") -> DataFrame:

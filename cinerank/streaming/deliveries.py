@@ -31,6 +31,7 @@ from collections.abc import Callable
 from typing import Iterator
 
 import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -74,7 +75,9 @@ def _read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """All batch partitions written by :func:`_batch_writer` (empty when none were written)."""
     try:
         return spark.read.parquet(path)
-    except Exception:  # nothing landed yet: no partition folder exists
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema + ", batch_id INT")
 
 
@@ -89,30 +92,33 @@ def on_time_batches(lines: DataFrame, out_dir: str, handle: Callable[[DataFrame,
     """Run ``handle(on_time_rows, batch_id)`` for every delivery, late lines removed.
 
     Rows are valid lines with a ``ts``: line_id, drop_id, arrived_at, user_id,
-    movie_id, rating, ts, event_us (event time in epoch microseconds). Each
-    batch writes one small ``late`` table row per delivery: its late lines and
-    the batch's largest event time. Those maxima are kept in memory as well and
-    reloaded from ``late`` when the query restarts, so a replayed batch is judged
-    by exactly the batches before it.
+    movie_id, rating, ts, event_us (event time in epoch microseconds). A line is late
+    if its ``ts`` is over ``late_after`` seconds before the largest event time of all
+    deliveries with a smaller number, whether a delivery came in one file and batch or
+    in several. Each batch writes its late lines and largest event time per delivery to
+    ``late``; they are kept in memory as well (one number per delivery and batch) and
+    reloaded on a restart, so a replayed batch is judged as before.
     """
     spark = lines.sparkSession
     late_path = path_join(out_dir, "late")
     timed = valid_rating_lines(lines).filter(F.col("ts").isNotNull()) \
         .withColumn("event_us", F.least(F.col("ts") * 1_000_000, F.unix_micros("arrived_at")))
     schema = "drop_id INT, n_late BIGINT, max_event_us BIGINT"
-    maxima = {int(r["batch_id"]): r["m"] for r in _read_batches(spark, late_path, schema)
-              .groupBy("batch_id").agg(F.max("max_event_us").alias("m")).collect()}
+    maxima = {(r["batch_id"], r["drop_id"]): r["max_event_us"] for r in _read_batches(spark, late_path, schema).collect()}
 
     def process(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        seen = max((m for b, m in maxima.items() if b < batch_id and m is not None), default=None)
-        is_late = F.lit(False) if seen is None else F.col("ts") * 1_000_000 < F.lit(seen - late_after * 1_000_000)
-        handle(batch.filter(~is_late), batch_id)
-        report = batch.groupBy("drop_id").agg(F.count_if(is_late).alias("n_late"),
-                                              F.max("event_us").alias("max_event_us"))
-        report.write.mode("overwrite").parquet(f"{late_path}/batch_id={batch_id}")
-        maxima[batch_id] = spark.read.parquet(f"{late_path}/batch_id={batch_id}") \
-            .agg(F.max("max_event_us")).first()[0]
+        here = batch.groupBy("drop_id").agg(F.max("event_us").alias("m")).collect()
+        maxima.update({(batch_id, r["drop_id"]): r["m"] for r in here})
+        limits = []
+        for row in here:
+            seen = [m for (b, d), m in maxima.items() if b <= batch_id and d < row["drop_id"]]
+            limits.append((row["drop_id"], max(seen) - late_after * 1_000_000 if seen else None))
+        judged = batch.join(F.broadcast(spark.createDataFrame(limits, "drop_id INT, _limit BIGINT")), "drop_id") \
+            .withColumn("_late", F.coalesce(F.col("ts") * 1_000_000 < F.col("_limit"), F.lit(False)))
+        handle(judged.filter(~F.col("_late")).select(*batch.columns), batch_id)
+        judged.groupBy("drop_id").agg(F.count_if("_late").alias("n_late"), F.max("event_us").alias("max_event_us")) \
+            .write.mode("overwrite").parquet(f"{late_path}/batch_id={batch_id}")
         batch.unpersist()
 
     return run_available(timed.writeStream.foreachBatch(process), path_join(out_dir, "_checkpoints/on_time"))

@@ -112,6 +112,24 @@ def test_strict_read_names_the_bad_line(spark, tmp_path):
         deliveries.rating_lines_strict_read(spark, str(tmp_path)).collect()
 
 
+def test_reingesting_a_corrected_delivery_leaves_nothing_old(spark, tmp_path):
+    import pandas as pd
+    # made-up delivery whose malformed line is corrected later
+    out = str(tmp_path / "ingest")
+    for line, good in (("1::x::4::5", 1), ("1::3::4::5", 2)):
+        pd.DataFrame({"line_id": [1, 2], "drop_id": pd.array([1, 1], dtype="int32"), "arrived_at": pd.Timestamp("2005-01-03", tz="UTC"),
+                      "value": ["1::2::4::5", line]}).to_parquet(tmp_path / "rating_lines.parquet", index=False)
+        assert deliveries.rating_lines_ingest(spark, str(tmp_path), out_dir=out).count() == good
+        assert [tuple(r) for r in spark.read.parquet(out + "/counts").select("n_read", "n_valid", "n_malformed").collect()] == [(2, good, 2 - good)]
+    assert deliveries.rating_lines_ingest(spark, str(tmp_path), out_dir=out, drops=[]).count() == 2
+
+
+def test_merging_twice_gives_the_same_table(spark, folder, tmp_path):
+    for merge in (deliveries.movies_catalogue_merge, deliveries.users_merge):
+        first, again = (merge(spark, folder, out_dir=str(tmp_path / "merge")) for _ in range(2))
+        assert sorted(map(str, first.collect())) == sorted(map(str, again.collect()))
+
+
 def test_reingesting_a_delivery_replaces_it(spark, folder, tmp_path):
     out = str(tmp_path / "ingest")
     first = deliveries.rating_lines_ingest(spark, folder, out_dir=out).count()

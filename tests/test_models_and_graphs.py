@@ -46,6 +46,15 @@ def test_components_on_made_up_chain(spark):
     assert got == _union_find_components(edges)
 
 
+def test_a_long_path_is_one_component(spark):
+    # made-up path of 300 movies in shuffled order, with the smallest id at its far end
+    ids = np.random.default_rng(1).permutation(np.arange(2, 301)).tolist() + [1]
+    edges = [(i, m) for i, pair in enumerate(zip(ids, ids[1:])) for m in pair]
+    users, movies = bipartite_components(spark.createDataFrame(edges, "user_id long, movie_id long"), "user_id", "movie_id")
+    assert {r.component for r in users.collect()} == {r.component for r in movies.collect()} == {1}
+    assert movies.count() == 300
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_components_match_union_find(spark, root, scale):
     data_dir = os.path.join(root, scale)
