@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
-from cinerank.llm.text import same, text_or_empty
+from cinerank.llm.text import text_or_empty
 from cinerank.operators.graph import connected_components
 from cinerank.session import checkpoint_root
 
@@ -106,8 +106,18 @@ def similarity(a: np.ndarray, b: np.ndarray, least: float) -> float:
     return common / (len(a) + len(b) - common)
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
+def _texts_of(documents: DataFrame, keys: DataFrame, max_broadcast_keys: int = 4_000_000) -> DataFrame:
+    """(text_key, text) of the wanted texts; up to ``max_broadcast_keys`` keys are sent to the documents, not the reverse."""
+    keys = keys.distinct().checkpoint()
+    if keys.count() <= max_broadcast_keys:
+        keys = F.broadcast(keys)
+    return documents.select(text_key(), text_or_empty().alias("text")).join(keys, "text_key", "left_semi").dropDuplicates(["text_key"])
+
+
+def _verified(pairs: DataFrame, documents: DataFrame, least: float) -> DataFrame:
     """Those pairs (a, b) of text keys whose texts are similar enough."""
+    texts = _texts_of(documents, pairs.select(F.explode(F.array("a", "b")).alias("text_key")))
+
     @F.pandas_udf("boolean")
     def similar(left: pd.Series, right: pd.Series) -> pd.Series:
         known: dict[str, np.ndarray] = {}
@@ -122,11 +132,11 @@ def _verified(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
 
 
 def near_duplicate_classes(documents: DataFrame, least: float = 0.8, sketches: int = 16, minima: int = 3) -> DataFrame:
-    """``(text_key, class_key, class_id)`` for every distinct text; see ``text_key``.
+    """``(text_key, class_key, class_id, kept_key)`` for every distinct text; see ``text_key``.
 
     Texts of a class are linked, directly or over others, by a similarity of at least
     ``least``. ``class_id`` is the smallest ``doc_id`` of the class (null if it has
-    none). Null text counts as empty; texts without words are only grouped with exact
+    none) and ``kept_key`` that document's text. Null text counts as empty; texts without words are only grouped with exact
     copies. Of two texts just at the limit, all 16 sketches differ once in 10^5 times.
     """
     checkpoint_root(documents.sparkSession)
@@ -146,14 +156,12 @@ def near_duplicate_classes(documents: DataFrame, least: float = 0.8, sketches: i
     buckets = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     members = members.join(buckets, "bucket").checkpoint()
 
-    texts = documents.select(text_key(), text_or_empty().alias("text")) \
-        .join(members.select("text_key").distinct(), "text_key", "left_semi").dropDuplicates(["text_key"])
 
     # First the text with the most company leads: in a group of edited copies, that is mostly their origin.
     company = members.groupBy("text_key").agg(F.sum("size").alias("company"))
     compared = _pairs(members.withColumn("group", F.col("text_key")),
                       members.join(company, "text_key").withColumn("group", F.col("text_key")), F.desc("company"), 1, least).checkpoint()
-    links = _verified(compared, texts, least).checkpoint()
+    links = _verified(compared, documents, least).checkpoint()
     # Then 16 others for those texts that are not in their group yet, and at last all pairs of groups that are left.
     for leaders in (16, None):
         groups = connected_components(links, "a", "b")
@@ -163,17 +171,18 @@ def near_duplicate_classes(documents: DataFrame, least: float = 0.8, sketches: i
         grouped = grouped.join(mixed, "bucket")
         if not leaders:
             # Many texts may be only just too different; four times the bits tell most of those pairs.
-            finer = texts.join(grouped.select("text_key").distinct(), "text_key").select("text_key", sketch(F.col("text"), 1024).alias("finer"))
+            finer = _texts_of(documents, grouped.select("text_key")).select("text_key", sketch(F.col("text"), 1024).alias("finer"))
             grouped = grouped.drop("bits").join(finer, "text_key").select(
                 "bucket", "text_key", "group", F.slice("finer", sketches + 1, 16).alias("bits"), F.slice("finer", 1, sketches).alias("buckets"))
         new = _pairs(grouped, grouped, F.xxhash64("text_key"), leaders, least).join(compared, ["a", "b"], "left_anti").checkpoint()
-        links = links.unionByName(_verified(new, texts, least)).checkpoint()
+        links = links.unionByName(_verified(new, documents, least)).checkpoint()
         compared = compared.unionByName(new)
     groups = connected_components(links, "a", "b")
     classes = distinct.join(groups, F.col("text_key") == F.col("node"), "left") \
         .select("text_key", "doc_id", F.coalesce("component", "text_key").alias("class_key")).checkpoint()
-    names = classes.groupBy("class_key").agg(F.min("doc_id").alias("class_id"))
-    return classes.join(names, "class_key").select("text_key", "class_key", "class_id")
+    names = classes.groupBy("class_key").agg(F.min("doc_id").alias("class_id"), F.min(
+        F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key")).alias("first"))
+    return classes.join(names, "class_key").select("text_key", "class_key", "class_id", F.col("first.text_key").alias("kept_key"))
 
 
 def _pairs(members: DataFrame, leading: DataFrame, order: Column, leaders: int | None, least: float) -> DataFrame:
@@ -215,6 +224,8 @@ def text_key() -> Column:
 
 def keep_one_of_each(documents: DataFrame, classes: DataFrame) -> DataFrame:
     """One row per class of near-copies: one with the class's smallest ``doc_id``."""
-    kept = documents.withColumn("_key", text_key()).join(classes, F.col("_key") == F.col("text_key")) \
-        .where(same(F.col("doc_id"), F.col("class_id"))).dropDuplicates(["class_key"])
+    kept = classes.where("text_key = kept_key").select(F.col("text_key").alias("_key"), F.col("class_id").alias("_id"))
+    # Joined on the text's key alone, so that repeated rows are found without moving the texts again.
+    its_own = (F.col("doc_id") == F.col("_id")) | (F.col("doc_id").isNull() & F.col("_id").isNull())
+    kept = documents.withColumn("_key", text_key()).join(kept, "_key").where(its_own).dropDuplicates(["_key"])
     return kept.select(*documents.columns)
