@@ -62,7 +62,7 @@ def sketch_of(runs: np.ndarray, sketches: int, minima: int, n_bits: int) -> np.n
     agree in a share of (1 + s) / 2 of the bits.
     """
     order, bits = [], []
-    step = max(1, 4_000_000 // len(runs))
+    step = max(1, 500_000 // len(runs))
     for at in range(0, n_bits, step):
         scores = runs * _SEEDS[at:min(at + step, n_bits), None]
         bits.append(scores.min(axis=1) & np.uint64(1))

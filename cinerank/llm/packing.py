@@ -7,6 +7,7 @@ windows; what is left goes, longest first, into the open window that it fills be
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,7 +19,7 @@ from tokenizers import Tokenizer
 
 from cinerank.llm.text import text_or_empty
 
-_CACHED_WORDS = 400_000
+_CACHED_WORDS = 100_000
 
 
 class OpenWindows:
@@ -110,6 +111,7 @@ class CachedTokenizer:
     """
 
     def __init__(self, path: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         self.tokenizer, self.ids = Tokenizer.from_file(path), {"": b""}
 
     def encode(self, texts: list[str]) -> list[bytes]:
@@ -128,7 +130,7 @@ PIECES = "start long, length long, ids binary, doc_tokens long, sequence_id long
 
 
 def pack(documents: DataFrame, tokenizer_path: str, end_id: int = 1, capacity: int = 2048, slack: int = 20,
-         block_tokens: int = 4_000_000) -> DataFrame:
+         block_tokens: int = 1_000_000) -> DataFrame:
     """Pack every document into sequences of at most ``capacity`` tokens; one row per piece.
 
     A document is its token ids and ``end_id``; null or empty text is ``end_id`` alone.
@@ -163,10 +165,9 @@ def pack(documents: DataFrame, tokenizer_path: str, end_id: int = 1, capacity: i
         id_type = None
         for batch in batches:
             id_type = batch.schema.field("doc_id").type
-            texts = batch.column("text").to_pylist()
-            names = batch.column("doc_id").to_pylist()
-            for at in range(0, len(texts), 500):
-                for name, encoded in zip(names[at:at + 500], tokenizer.encode(texts[at:at + 500])):
+            for at in range(0, len(batch), 200):
+                part = batch.slice(at, 200)
+                for name, encoded in zip(part.column("doc_id").to_pylist(), tokenizer.encode(part.column("text").to_pylist())):
                     doc_ids.append(name)
                     ids.append(encoded + end)
                     held += len(encoded) // 4 + 1
