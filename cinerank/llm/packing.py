@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +21,7 @@ from tokenizers import Tokenizer
 
 from cinerank.llm.text import text_or_empty
 
-_CACHED_WORDS = 100_000
+_CACHED_WORDS = 300_000
 
 
 class OpenWindows:
@@ -116,8 +118,8 @@ class CachedTokenizer:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         split = [text.replace("\n", " ").split(" ") for text in texts]
-        if len(self.ids) > _CACHED_WORDS:
-            self.ids = {"": b""}
+        if len(self.ids) > _CACHED_WORDS:  # keep the older half: frequent words come early
+            self.ids = dict(islice(self.ids.items(), _CACHED_WORDS // 2))
         new = list(set().union(*split) - self.ids.keys())
         for at in range(0, len(new), 10_000):
             part = new[at:at + 10_000]
@@ -126,6 +128,12 @@ class CachedTokenizer:
         return [b"".join(map(self.ids.__getitem__, words)) for words in split]
 
 
+@lru_cache(maxsize=1)
+def cached_tokenizer(path: str) -> CachedTokenizer:
+    """One tokenizer per Python process, which serves one task after another."""
+    return CachedTokenizer(path)
+
+
 PIECES = "start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
@@ -145,7 +153,7 @@ def pack(documents: DataFrame, tokenizer_path: str, end_id: int = 1, capacity: i
     doc_type = documents.schema["doc_id"].dataType.simpleString()
 
     def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, sequence = CachedTokenizer(tokenizer_path), TaskContext.get().partitionId() << 36
+        tokenizer, sequence = cached_tokenizer(tokenizer_path), TaskContext.get().partitionId() << 36
         doc_ids, ids, held = [], [], 0
 
         def placed() -> pa.RecordBatch:
