@@ -8,6 +8,7 @@ windows; what is left goes, longest first, into the open window that it fills be
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import islice
@@ -106,10 +107,22 @@ def lay_out(lengths: list[int], capacity: int, slack: int) -> list[list[tuple[in
     return windows
 
 
+# A full stop or comma between a letter and white space is a token of its own.
+_STOP = re.compile(r"(?<=[^\W\d_])([.,])(?=[ \n]|$)")
+
+
+def _words(text: str) -> list[str]:
+    """Pieces of the text that can be tokenised one by one; as few different ones as possible."""
+    if "Σ" not in text and "<|" not in text:  # a sigma's lower case depends on its place; special tokens on their case
+        text = text.lower()
+    return _STOP.sub(r" \1", text).replace("\n", " ").split(" ")
+
+
 class CachedTokenizer:
     """Token ids as little-endian 32-bit bytes, remembering the ids of words seen before.
 
-    Needs a tokenizer whose tokens never span a space or line break and that drops both.
+    Needs a tokenizer that ignores case, drops spaces and line breaks, and has no tokens
+    across them or across a letter and a full stop or comma.
     """
 
     def __init__(self, path: str):
@@ -117,7 +130,7 @@ class CachedTokenizer:
         self.tokenizer, self.ids = Tokenizer.from_file(path), {"": b""}
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        split = [text.replace("\n", " ").split(" ") for text in texts]
+        split = [_words(text) for text in texts]
         if len(self.ids) > _CACHED_WORDS:  # keep the older half: frequent words come early
             self.ids = dict(islice(self.ids.items(), _CACHED_WORDS // 2))
         new = list(set().union(*split) - self.ids.keys())
