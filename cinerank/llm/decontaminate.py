@@ -2,9 +2,8 @@
 
 The benchmark's word windows form a small table that is sent to every executor
 after its size was checked (beyond the limit the same join runs as a shuffle).
-Documents are scanned in strides: a window's first half fits between two of them, so
-only some parts of a text are hashed and looked up, yet every window that occurs is
-met. Hits are then verified word by word.
+Documents are scanned in strides so short that every window holds one whole part that
+starts at a stride: only those parts are hashed and looked up, yet no window is missed. Hits are then verified word by word.
 Everything runs as DataFrame expressions.
 """
 
