@@ -8,8 +8,9 @@ banded alignment of their k-mers decides.
 
 Exact copies are set aside first. A bucket of candidates is compared with one leading
 text, not pair by pair, then with a few more. Only texts that this leaves in different
-groups are paired with each other, and only if a signature of each tells that they may be
-similar enough.
+groups are paired with each other, and only if signatures tell that they may be similar
+enough. One of these is a bound that no pair of similar texts fails, and that few others of
+common length pass: how many slots of a small hash table differ.
 """
 
 from __future__ import annotations
@@ -79,6 +80,16 @@ def sketch_of(runs: np.ndarray, sketches: int, minima: int, n_bits: int) -> np.n
     return np.concatenate([np.concatenate(order).view("int64"), packed])
 
 
+def odd_slots(runs: np.ndarray) -> np.ndarray:
+    """Which of 512 slots get an odd number of the k-mers, 64 in a number.
+
+    Each k-mer that only one of two texts has changes one slot, so texts never differ in
+    more slots than k-mers.
+    """
+    odd = np.bincount((runs * _SEEDS[-2] >> np.uint64(55)).astype("int64"), minlength=512) & 1
+    return np.packbits(odd.astype("uint8")).view("int64")
+
+
 def similarity(a: np.ndarray, b: np.ndarray, least: float) -> float:
     """Share of k-mers that an alignment of the two sequences has in common, of all that either has.
 
@@ -141,39 +152,44 @@ def near_duplicate_classes(documents: DataFrame, least: float = 0.8, sketches: i
     """
     checkpoint_root(documents.sparkSession)
 
-    def sketch(text: Column, n_bits: int) -> Column:
-        @F.pandas_udf(ArrayType(LongType()))
-        def sketched(texts: pd.Series) -> pd.Series:
-            runs = (kmers(text) for text in texts)
-            return pd.Series([sketch_of(r, sketches, minima, n_bits) if len(r) else np.empty(0, "int64") for r in runs])
-        return sketched(text)
+    @F.pandas_udf(ArrayType(LongType()))
+    def sketch(texts: pd.Series) -> pd.Series:
+        runs = (kmers(text) for text in texts)
+        return pd.Series([sketch_of(r, sketches, minima, 256) if len(r) else np.empty(0, "int64") for r in runs])
+
+    @F.pandas_udf(ArrayType(LongType(), containsNull=False))
+    def finer_sketch(texts: pd.Series) -> pd.Series:
+        runs = (kmers(text) for text in texts)
+        return pd.Series([np.concatenate([sketch_of(r, sketches, minima, 512), odd_slots(r), [len(r)]]) for r in runs])
 
     # One row per distinct text; only the sketches travel.
-    distinct = documents.select(text_key(), F.col("doc_id"), sketch(text_or_empty(), 256).alias("sketch")) \
+    distinct = documents.select(text_key(), F.col("doc_id"), sketch(text_or_empty()).alias("sketch")) \
         .groupBy("text_key").agg(F.min("doc_id").alias("doc_id"), F.first("sketch").alias("sketch")).checkpoint()
     members = distinct.select("text_key", F.slice("sketch", sketches + 1, 4).alias("bits"),
                               F.explode(F.slice("sketch", 1, sketches)).alias("bucket"))
     buckets = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     members = members.join(buckets, "bucket").checkpoint()
 
-
     # First the text with the most company leads: in a group of edited copies, that is mostly their origin.
     company = members.groupBy("text_key").agg(F.sum("size").alias("company"))
     compared = _pairs(members.withColumn("group", F.col("text_key")),
                       members.join(company, "text_key").withColumn("group", F.col("text_key")), F.desc("company"), 1, least).checkpoint()
     links = _verified(compared, documents, least).checkpoint()
     # Then 16 others for those texts that are not in their group yet, and at last all pairs of groups that are left.
+    finer = None
     for leaders in (16, None):
         groups = connected_components(links, "a", "b")
         grouped = members.join(groups, F.col("text_key") == F.col("node"), "left") \
-            .select("bucket", "text_key", F.coalesce("component", "text_key").alias("group"), "bits")
+            .select("bucket", "text_key", F.coalesce("component", "text_key").alias("group"))
         mixed = grouped.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high").select("bucket")
         grouped = grouped.join(mixed, "bucket")
-        if not leaders:
-            # Many texts may be only just too different; four times the bits tell most of those pairs.
-            finer = _texts_of(documents, grouped.select("text_key")).select("text_key", sketch(F.col("text"), 1024).alias("finer"))
-            grouped = grouped.drop("bits").join(finer, "text_key").select(
-                "bucket", "text_key", "group", F.slice("finer", sketches + 1, 16).alias("bits"), F.slice("finer", 1, sketches).alias("buckets"))
+        if finer is None:
+            # Many texts may be only just too different; finer signatures tell most of those pairs.
+            # Groups only grow, so the second pass needs no texts that the first has not.
+            finer = _texts_of(documents, grouped.select("text_key")).select("text_key", finer_sketch("text").alias("finer")).select(
+                "text_key", F.slice("finer", 1, sketches).alias("buckets"), F.slice("finer", sketches + 1, 8).alias("bits"),
+                F.slice("finer", sketches + 9, 8).alias("slots"), F.element_at("finer", -1).alias("n_runs")).checkpoint()
+        grouped = grouped.join(finer, "text_key")
         new = _pairs(grouped, grouped, F.xxhash64("text_key"), leaders, least).join(compared, ["a", "b"], "left_anti").checkpoint()
         links = links.unionByName(_verified(new, documents, least)).checkpoint()
         compared = compared.unionByName(new)
@@ -193,16 +209,25 @@ def _pairs(members: DataFrame, leading: DataFrame, order: Column, leaders: int |
     if leaders:
         rank = F.row_number().over(Window.partitionBy("bucket").orderBy(order, "text_key"))
         leading = leading.withColumn("rank", rank).where(F.col("rank") <= leaders)
-    right = leading.select(F.col("bucket").alias("lead_bucket"), F.col("text_key").alias("lead"), F.col("group").alias("lead_group"),
-                           F.col("bits").alias("lead_bits"), *([] if leaders else [F.col("buckets").alias("lead_buckets")]))
-    new = (F.col("bucket") == F.col("lead_bucket")) & (F.col("group") != F.col("lead_group"))
-    if leaders:
-        pairs = members.join(right, new & (F.col("text_key") != F.col("lead")) & _alike("bits", "lead_bits", least, 4))
+    right = leading.select(*[F.col(name).alias(f"lead_{name}") for name in members.columns])
+    wanted = (F.col("bucket") == F.col("lead_bucket")) & (F.col("group") != F.col("lead_group"))
+    wanted = wanted & (F.col("text_key") != F.col("lead_text_key") if leaders else F.col("text_key") < F.col("lead_text_key"))
+    if "slots" in members.columns:
+        # Few numbers keep the condition small enough for the JVM to compile.
+        most = (F.col("n_runs") + F.col("lead_n_runs")) * ((1 - least) / (1 + least)) + 1e-6
+        wanted = wanted & (_different_bits("slots", "lead_slots", 8) <= most) & _alike("bits", "lead_bits", least, 8)
     else:
+        wanted = wanted & _alike("bits", "lead_bits", least, 4)
+    if not leaders:
         # Texts with several buckets in common meet in the first of them only.
-        pairs = members.join(right, new & (F.col("text_key") < F.col("lead")) & _alike("bits", "lead_bits", least, 16)
-                             & (F.array_min(F.array_intersect("buckets", "lead_buckets")) == F.col("bucket")))
-    return pairs.select(F.least("text_key", "lead").alias("a"), F.greatest("text_key", "lead").alias("b")).distinct()
+        wanted = wanted & (F.array_min(F.array_intersect("buckets", "lead_buckets")) == F.col("bucket"))
+    return members.join(right, wanted).select(F.least("text_key", "lead_text_key").alias("a"),
+                                              F.greatest("text_key", "lead_text_key").alias("b")).distinct()
+
+
+def _different_bits(bits: str, others: str, numbers: int) -> Column:
+    different = [F.bit_count(F.get(bits, F.lit(i)).bitwiseXOR(F.get(others, F.lit(i)))) for i in range(numbers)]
+    return sum(different[1:], different[0])
 
 
 def _alike(bits: str, others: str, least: float, numbers: int) -> Column:
@@ -212,9 +237,7 @@ def _alike(bits: str, others: str, least: float, numbers: int) -> Column:
     """
     share = (1 + least) / 2
     total = 64 * numbers
-    allowed = int(total * (1 - share) + 3.5 * (total * share * (1 - share)) ** 0.5)
-    different = [F.bit_count(F.get(bits, F.lit(i)).bitwiseXOR(F.get(others, F.lit(i)))) for i in range(numbers)]
-    return sum(different[1:], different[0]) <= allowed
+    return _different_bits(bits, others, numbers) <= int(total * (1 - share) + 3.5 * (total * share * (1 - share)) ** 0.5)
 
 
 def text_key() -> Column:

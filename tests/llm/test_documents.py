@@ -173,3 +173,12 @@ def test_packing_query_checksums(spark, root):
     text = spark.read.parquet(os.path.join(root, "sf0.001", "documents.parquet")).where(f"doc_id = {got.doc_id}").first().text
     ids = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")).encode(text, add_special_tokens=False).ids + [1]
     assert got.ids_crc32 == zlib.crc32(np.array(ids[:got.length], "<u4").tobytes()) and got.doc_tokens == len(ids)
+
+
+def test_texts_differ_in_no_more_slots_than_runs():
+    """The bound that rules out pairs before their texts are compared never rules out a similar one."""
+    words = [f"w{i}" for i in range(400)]
+    for edited in (0, 1, 5, 40, 200):
+        a, b = near_dup.kmers(" ".join(words)), near_dup.kmers(" ".join(words[:edited] + ["new"] * edited + words[2 * edited:]))
+        differ = near_dup.odd_slots(a) ^ near_dup.odd_slots(b)
+        assert sum(int(x).bit_count() for x in differ.view("uint64")) <= len(set(a.tolist()) ^ set(b.tolist()))
