@@ -66,7 +66,9 @@ def sketch_of(runs: np.ndarray, sketches: int, minima: int, n_bits: int) -> np.n
     step = max(1, 500_000 // len(runs))
     for at in range(0, n_bits, step):
         scores = runs * _SEEDS[at:min(at + step, n_bits), None]
-        bits.append(scores.min(axis=1) & np.uint64(1))
+        # The factors are odd, so the lowest bit is the k-mer's own under every function; mixed, the highest depends on all.
+        lowest = scores.min(axis=1)
+        bits.append((lowest ^ lowest >> np.uint64(32)) * _MIX >> np.uint64(63))
         if at < sketches:
             scores = scores[:sketches - at]
             chosen = np.sort(np.argpartition(scores, minima, axis=1)[:, :minima], axis=1) if len(runs) > minima \
@@ -233,11 +235,11 @@ def _different_bits(bits: str, others: str, numbers: int) -> Column:
 def _alike(bits: str, others: str, least: float, numbers: int) -> Column:
     """Whether two texts agree in about as many bits as texts with similarity ``least`` do.
 
-    The allowance of 3.5 standard deviations misses one pair in 4,000 just at the limit.
+    The allowance of four standard deviations misses one pair in 7,000 just at the limit.
     """
     share = (1 + least) / 2
     total = 64 * numbers
-    return _different_bits(bits, others, numbers) <= int(total * (1 - share) + 3.5 * (total * share * (1 - share)) ** 0.5)
+    return _different_bits(bits, others, numbers) <= int(total * (1 - share) + 4 * (total * share * (1 - share)) ** 0.5)
 
 
 def text_key() -> Column:

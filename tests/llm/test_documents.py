@@ -74,6 +74,14 @@ def test_leaders_and_leftovers_join_a_chain_of_copies(spark):
     assert {r.class_id for r in near_dup.near_duplicate_classes(docs).collect()} == {0}
 
 
+def test_short_texts_with_a_word_appended_share_a_class(spark):
+    # eight words, then nine: four of five runs in common, just at the limit
+    words = [[f"w{i}x{at}" for at in range(9)] for i in range(300)]
+    docs = frame(spark, [(2 * i + more, " ".join(w[:8 + more])) for i, w in enumerate(words) for more in (0, 1)])
+    classes = near_dup.near_duplicate_classes(docs)
+    assert classes.select("class_key").distinct().count() == 300
+
+
 def test_benchmark_words_are_found_and_removed(spark):
     item = prose(9, 25)
     bench = spark.createDataFrame([(1, item), (2, "Tiny item"), (3, None), (4, ""), (11, item)], "item_id long, text string")
