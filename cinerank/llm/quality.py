@@ -2,9 +2,10 @@
 
 Every document gets a few measures. Labelled documents, which the measures never
 learned from, show for each group of documents and each possible cut-off how many
-good documents it would reject; an exact binomial bound turns the count into an upper
-limit of the true share. Only cut-offs whose limit stays under the allowed share, at
-a confidence shared out over all cut-offs tried, may be used.
+good documents it would reject, together with the cut-offs already chosen; an exact
+binomial bound turns the count into an upper limit of the true share. Only cut-offs
+whose joint limit stays under the allowed share, at a confidence shared out over all
+sets of cut-offs, may be used.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from cinerank.llm.text import SPACES, same, text_or_empty
+from cinerank.session import checkpoint_root
 
 _COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
@@ -103,33 +105,51 @@ def choose_cutoffs(measured: DataFrame, labels: DataFrame, stratum: str = "lang"
 
     All documents with a ``quality`` label (1 good, 0 poor) count; documents that the
     base rule fails are decided already and left out. Cut-offs tried are the
-    multiples of ``1 / steps`` up to 1. ``error`` is shared out over all strata, rules
-    and cut-offs (Bonferroni), so all limits hold together with probability
-    ``1 - error``. Of the allowed cut-offs the one with the most poor documents
-    rejected per lost good one is taken, and of equals the mildest. Only the counts
-    per stratum, rule and step come to the driver.
+    multiples of ``1 / steps`` up to 1. The limit holds for the good documents that the
+    chosen rules of a stratum reject together: rules are added one after another, each
+    judged by the documents that those before it leave. ``error`` is shared out over all
+    strata and all sets of cut-offs that could be chosen (Bonferroni), so all limits
+    hold together with probability ``1 - error``. Of the allowed cut-offs the one with
+    the most poor documents rejected per lost good one is taken, and of equals the
+    mildest. Only the counts per stratum, rule and step come to the driver.
     """
+    checkpoint_root(measured.sparkSession)
     rules = rule_measures()
     labels = labels.groupBy("doc_id").agg(F.min("quality").alias("_quality")).where(F.col("_quality").isNotNull())
-    labelled = measured.where(~F.col("base_failed")).join(labels, "doc_id")
-    steps_of = F.explode(F.array(*[F.struct(F.lit(name).alias("rule"), F.floor(F.least(value, F.lit(1.0)) * steps).alias("step"))
-                                   for name, value in rules.items()]))
-    counts: dict = defaultdict(lambda: [[0] * (steps + 1), [0] * (steps + 1)])
-    for row in labelled.select(F.col(stratum).alias("stratum"), "_quality", steps_of.alias("at")) \
-            .groupBy("stratum", "at", "_quality").count().collect():
-        counts[row["stratum"], row["at"]["rule"]][int(row["_quality"] > 0)][row["at"]["step"]] += row["count"]
-    each = error / max(1, len(counts) * steps)
-    chosen = []
-    for (name, rule), by_quality in counts.items():
-        # Documents at or over each step, from the highest step down.
-        poor, good = ([*accumulate(reversed(c))][::-1] for c in by_quality)
-        best, cutoff = 0.0, None
-        for step in range(steps, 0, -1):
-            gain = poor[step] - good[step] / max_false_rejection / 10
-            if gain > best and upper_limit(good[step], good[0], each) <= max_false_rejection:
-                best, cutoff = gain, step / steps
-        if cutoff is not None:
-            chosen.append((name, rule, cutoff))
+    left = measured.where(~F.col("base_failed")).join(labels, "doc_id").select(
+        F.col(stratum).alias("stratum"), (F.col("_quality") > 0).alias("good"),
+        *[F.floor(F.least(value, F.lit(1.0)) * steps).alias(name) for name, value in rules.items()]) \
+        .groupBy("stratum", "good", *rules).agg(F.count(F.lit(1)).alias("n")).checkpoint()
+    steps_of = F.explode(F.array(*[F.struct(F.lit(name).alias("rule"), F.col(name).alias("step")) for name in rules]))
+    chosen: list[tuple[str | None, str, float]] = []
+    all_good: dict[str | None, int] = {}
+    open_: set[str | None] = set()
+    for n_chosen in range(1, len(rules) + 1):
+        counts: dict = defaultdict(lambda: [[0] * (steps + 1), [0] * (steps + 1)])
+        for row in left.select("stratum", "good", "n", steps_of.alias("at")).groupBy("stratum", "at", "good").agg(F.sum("n").alias("n")).collect():
+            counts[row["stratum"], row["at"]["rule"]][row["good"]][row["at"]["step"]] += row["n"]
+        if n_chosen == 1:
+            all_good = {name: sum(good) for (name, _), (_, good) in counts.items()}
+            open_ = set(all_good)
+        # Each number of rules gets an equal part of the error, shared by all sets of so many cut-offs.
+        each = error / max(1, len(all_good) * len(rules) * math.comb(len(rules), n_chosen) * steps ** n_chosen)
+        best: dict[str | None, tuple[float, str, int]] = {}
+        for (name, rule), by_quality in counts.items():
+            if name not in open_ or any((name, rule) == taken[:2] for taken in chosen):
+                continue
+            # Documents at or over each step, from the highest step down.
+            poor, good = ([*accumulate(reversed(c))][::-1] for c in by_quality)
+            lost = all_good[name] - good[0]
+            for step in range(steps, 0, -1):
+                gain = poor[step] - good[step] / max_false_rejection / 10
+                if gain > best.get(name, (0.0,))[0] and upper_limit(lost + good[step], all_good[name], each) <= max_false_rejection:
+                    best[name] = gain, rule, step
+        chosen += [(name, rule, step / steps) for name, (_, rule, step) in best.items()]
+        open_ = set(best)
+        if not open_:
+            break
+        for name, (_, rule, step) in best.items():
+            left = left.where(~(same(F.col("stratum"), F.lit(name)) & (F.col(rule) >= step)))
     return chosen
 
 

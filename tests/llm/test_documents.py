@@ -134,6 +134,18 @@ def test_cutoffs_follow_the_labels(spark):
     assert verdicts[False, True] == 1350 and verdicts[True, False] == 150
 
 
+def test_rules_together_keep_the_limit_of_lost_good_documents(spark):
+    # each of two rules alone would lose 0.7 % of the good documents, and not the same ones
+    kinds = [(19_720, 1, 0, 0), (140, 1, 60, 0), (140, 1, 0, 60), (3000, 0, 60, 0), (3000, 0, 0, 60)]
+    rows = [(good, symbols, repeats) for n, good, symbols, repeats in kinds for _ in range(n)]
+    docs = spark.createDataFrame([(i, "en", 100, 500, s, 0, r, False, q) for i, (q, s, r) in enumerate(rows)],
+                                 "doc_id long, lang string, n_words long, word_chars long, n_symbols long, n_dup_lines long, "
+                                 "n_repeat_words long, base_failed boolean, quality int")
+    cutoffs = quality.choose_cutoffs(docs.drop("quality"), docs.select("doc_id", "quality"))
+    lost = quality.judge(docs, cutoffs).where("quality = 1 and not kept").count()
+    assert cutoffs and lost <= 200
+
+
 def test_packing_keeps_every_token_once(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     rows = ODD + [(i, prose(i, 10 + 37 * (i % 50)) + " É<|endoftext|>\u00a0it's\x1c x") for i in range(100, 200)] + [(300, prose(1, 9000))]
