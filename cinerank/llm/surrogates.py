@@ -24,6 +24,12 @@ from cinerank.session import checkpoint_root
 TITLES = {"f": ("Mrs", "Ms", "Miss", "Frau", "Mme", "Madame", "Mlle", "Sra", "Señora", "госпожа", "κυρία"),
           "m": ("Mr", "Herr", "Monsieur", "Sr", "Señor", "господин", "κύριος")}
 _NAME = r"\p{Lu}\p{L}+(?:[ -]\p{Lu}\p{L}+)?"
+# National phone numbers as written in North America, France, Germany and Britain, and Spain. Without any
+# separator only those with a leading 0 are told from plain numbers, and round millions are none.
+_NATIONAL = (r"(?:1[ .-])?[2-9]\d{2}(?<dash>[ .-])[2-9]\d{2}\k<dash>\d{4}",
+             r"0[1-9](?<gap>[ .-]?)\d{2}(?:\k<gap>\d{2}){3}|0[1-9]\d{8,10}",
+             r"(?:\(0[1-9]\d{1,4}\) ?|0[1-9]\d{1,4}(?: ?[/-] ?| ))(?=(?:[ -]?\d){5})(?:\d{6,8}(?:-\d{1,5})?|\d{2,5}(?:[ -]\d{2,5}){1,3}|\d{5})",
+             r"(?<!\d )(?:[6-9]\d{2}(?<space>[ -])(?!\d{3} 000)(?:\d{3}\k<space>\d{3}|\d{2}(?:\k<space>\d{2}){2})|[89]\d \d{3} \d{2} \d{2})(?! \d)")
 # Kinds of entities and their forms; where two fit, the earlier one counts.
 KINDS = {
     "email": r"[\p{L}\p{N}._%+-]{1,64}@[\p{L}\p{N}-]{1,63}(?:\.[\p{L}\p{N}-]{1,63})+",
@@ -31,7 +37,8 @@ KINDS = {
               r"|\bAKIA[0-9A-Z]{16}\b|\bgh[pousr]_[A-Za-z0-9]{20,}|\bsk-[A-Za-z0-9]{20,}",
     "iban": r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?\b",
     "address": r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\w)",
-    "phone": r"(?<![\w+])\+\d{1,3}(?:[ .-]?\(\d{1,4}\))?(?:[ .-]?\d{2,4}){2,5}(?!\w)|(?<!\w)\(\d{3}\) ?\d{3}-\d{4}(?!\w)",
+    "phone": r"(?<![\w+])\+\d{1,3}(?:[ .-]?\(\d{1,4}\))?(?:[ .-]?\d{2,4}){2,5}(?!\w)|(?<!\w)\(\d{3}\) ?\d{3}-\d{4}(?!\w)"
+             rf"|(?<![\w+]|\d[.,:/-])(?:{'|'.join(_NATIONAL)})(?!\w|[.,:/-]\d)",
     "card": r"(?<!\w)(?:\d{4}[ -]?){3}\d{1,7}(?!\w)",
     "number": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
     "name": rf"\b(?:{'|'.join(t for titles in TITLES.values() for t in titles)})\.? {_NAME}",
@@ -103,7 +110,7 @@ def _candidate(entity: Column, kind: Column, key: str, attempt: int) -> Column:
     longer = F.lit("x" * (attempt // 8))
     host = F.regexp_extract(entity, r"(\.[^.@]+)$", 1)
     octets = F.array_join(F.array(*[(_byte(digest, F.lit(i)) % 254 + 1).cast("string") for i in range(4)]), ".")
-    formed = _same_form(entity, digest, F.when(kind == "iban", 2).when(kind == "phone", F.char_length(F.regexp_extract(entity, r"^(\+\d{1,3}[ .(-])", 1)))
+    formed = _same_form(entity, digest, F.when(kind == "iban", 2).when(kind == "phone", F.char_length(F.regexp_extract(entity, r"^(\+\d{1,3}[ .(-]|\(?0)", 1)))
                         .when(entity.startswith("AKIA"), 4).otherwise(0))
     return F.when(kind == "email", F.concat(longer, _same_form(F.left(entity, F.char_length(entity) - F.char_length(host)), digest, F.lit(0)), host)) \
         .when(kind == "address", octets).when(kind == "card", _with_check_digit(formed)) \

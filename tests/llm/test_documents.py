@@ -106,6 +106,19 @@ def test_surrogates_keep_form_distinctness_and_identity(spark):
     assert len({got[i].safe_text for i in range(50, 90)}) == 40 and got[1].safe_text is None
 
 
+def test_national_phone_numbers_are_replaced_and_plain_numbers_stay(spark):
+    # all numbers are made up
+    phones = ["743-555-3824", "1-743-555-3824", "743.555.3824", "030 1234567", "(030) 1234567", "030/123 45 67", "0151 23456789", "020 7946 0958",
+              "06 12 34 56 78", "06.12.34.56.78", "0612345678", "612 345 678", "612 34 56 78", "91 123 45 67"]
+    plain = ["1234567", "2024-01-15", "01.02.2024 12:30", "01/02/2024", "10 000 000", "750 000 000", "1 612 345 678", "1990-1995", "3.14159",
+             "743 555", "012", "978-3-16-148410-0", "1,234,567.89", "7435553824"]
+    rows = [(i, f"call {x}, now") for i, x in enumerate(phones + plain)]
+    got = {r.doc_id: r.safe_text for r in surrogates.replace_personal_data(frame(spark, rows), "key").collect()}
+    for i, text in rows:
+        assert (got[i] == text) == (i >= len(phones)), text
+        assert re.sub(r"\d", "9", got[i]) == re.sub(r"\d", "9", text)
+
+
 def test_lexicon_is_learned_and_sees_through_disguise(spark):
     draw = random.Random(3)
     rows = [(f"{prose(i, 30)} {'wretch' if i % 4 == 0 else ''} {prose(i + 999, draw.randrange(60))}", int(i % 4 == 0)) for i in range(400)]
