@@ -4,7 +4,8 @@ A surrogate is derived from the entity and a secret key, so that an entity gets
 one in every document. Distinct entities get distinct surrogates: candidates that two
 entities share, or that some document holds as a real entity, are drawn again. Digits
 stay digits, letters stay letters of the same case; cards pass their check sum, network
-addresses stay valid, names keep their script and the gender of their title.
+addresses stay valid, names keep their script and the gender of their title. Each word
+of a name has its own surrogate, so that names which share a surname still do.
 
 Everything runs as DataFrame expressions. Texts are searched where they are read; only
 entities are shuffled, and the few texts that hold any meet their surrogates.
@@ -12,6 +13,7 @@ entities are shuffled, and the few texts that hold any meet their surrogates.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -23,7 +25,10 @@ from cinerank.session import checkpoint_root
 # Titles before a name, by the gender they tell.
 TITLES = {"f": ("Mrs", "Ms", "Miss", "Frau", "Mme", "Madame", "Mlle", "Sra", "Señora", "госпожа", "κυρία"),
           "m": ("Mr", "Herr", "Monsieur", "Sr", "Señor", "господин", "κύριος")}
-_NAME = r"\p{Lu}\p{L}+(?:[ -]\p{Lu}\p{L}+)?"
+_TITLE = rf"(?:{'|'.join(t for titles in TITLES.values() for t in titles)})\.? "
+_FEMALE = rf"^(?:{'|'.join(TITLES['f'])})\.? "
+_WORD = r"\p{Lu}\p{L}+"
+_NAME = rf"{_WORD}(?:[ -]{_WORD})?"
 # National phone numbers as written in North America, France, Germany and Britain, and Spain. Without any
 # separator only those with a leading 0 are told from plain numbers, and round millions are none.
 _NATIONAL = (r"(?:1[ .-])?[2-9]\d{2}(?<dash>[ .-])[2-9]\d{2}\k<dash>\d{4}",
@@ -41,7 +46,7 @@ KINDS = {
              rf"|(?<![\w+]|\d[.,:/-])(?:{'|'.join(_NATIONAL)})(?!\w|[.,:/-]\d)",
     "card": r"(?<!\w)(?:\d{4}[ -]?){3}\d{1,7}(?!\w)",
     "number": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
-    "name": rf"\b(?:{'|'.join(t for titles in TITLES.values() for t in titles)})\.? {_NAME}",
+    "name": rf"\b{_TITLE}{_NAME}",
 }
 ENTITY = "|".join(f"(?:{form})" for form in KINDS.values())
 # A quick test that every text with an entity passes.
@@ -87,25 +92,30 @@ def _with_check_digit(card: Column) -> Column:
     return F.concat(F.left(card, F.char_length(card) - 1), ((10 - total % 10) % 10).cast("string"))
 
 
-def _made_up_name(entity: Column, key: str, attempt: int) -> Column:
-    """The title, then for each word of the name one of its script and the title's gender."""
-    title = F.regexp_extract(entity, r"^(\S+ )", 1)
-    female = title.rlike(rf"^(?:{'|'.join(TITLES['f'])})\b")
+def _of_script(word: Column, of: Callable[[str], Column]) -> Column:
+    return F.when(word.rlike(r"\p{IsCyrillic}"), of("cyrillic")).when(word.rlike(r"\p{IsGreek}"), of("greek")).otherwise(of("latin"))
 
-    def made_up(word: Column) -> Column:
-        digest = F.sha2(F.concat_ws("|", F.lit(key), F.lit(str(attempt)), F.lower(word)), 512)
 
-        def of(script: str) -> Column:
-            syllables, for_female, for_male = _SYLLABLES[script]
-            drawn = [F.get(F.array(*map(F.lit, syllables)), _byte(digest, F.lit(i)) % 16) for i in range(4 + attempt // 8)]
-            return F.initcap(F.concat(*drawn, F.when(female, for_female).otherwise(for_male)))
-        return F.when(word.rlike(r"\p{IsCyrillic}"), of("cyrillic")).when(word.rlike(r"\p{IsGreek}"), of("greek")).otherwise(of("latin"))
-    words = F.split(F.substring(entity, F.char_length(title) + 1, F.char_length(entity)), "[ -]")
-    return F.concat(title, F.array_join(F.transform(words, made_up), " "))
+def _stem(word: Column, digest: Column, attempt: int) -> Column:
+    """Syllables of the word's script, one more at each attempt; with an ending they stand for a word of a name."""
+    return _of_script(word, lambda script: F.concat(*[
+        F.get(F.array(*map(F.lit, _SYLLABLES[script][0])), _byte(digest, F.lit(i)) % 16) for i in range(4 + attempt)]))
+
+
+def _made_up(word: Column, stem: Column, female: Column) -> Column:
+    """The stem with the gender's ending, in capitals where the word is; of an initial, the first letter."""
+    whole = F.concat(stem, _of_script(word, lambda script: F.when(female, _SYLLABLES[script][1]).otherwise(_SYLLABLES[script][2])))
+    return F.when(word.endswith("."), F.concat(F.upper(F.left(stem, F.lit(1))), F.lit("."))) \
+        .when(word == F.upper(word), F.upper(whole)).otherwise(F.initcap(whole))
+
+
+def _filled(text: Column, form: Column | str, new: Column) -> Column:
+    """The text with its parts of a form replaced by new ones, in order."""
+    return F.array_join(F.zip_with(F.split(text, form), new, lambda gap, part: F.concat(gap, F.coalesce(part, F.lit("")))), "")
 
 
 def _candidate(entity: Column, kind: Column, key: str, attempt: int) -> Column:
-    """The surrogate of an entity at a given attempt; every eighth attempt is longer by one character."""
+    """The surrogate of an entity at a given attempt; every eighth attempt is longer by one character, for words of names each by a syllable."""
     digest = F.sha2(F.concat_ws("|", F.lit(key), F.lit(str(attempt)), kind, entity), 512)
     longer = F.lit("x" * (attempt // 8))
     host = F.regexp_extract(entity, r"(\.[^.@]+)$", 1)
@@ -114,28 +124,40 @@ def _candidate(entity: Column, kind: Column, key: str, attempt: int) -> Column:
                         .when(entity.startswith("AKIA"), 4).otherwise(0))
     return F.when(kind == "email", F.concat(longer, _same_form(F.left(entity, F.char_length(entity) - F.char_length(host)), digest, F.lit(0)), host)) \
         .when(kind == "address", octets).when(kind == "card", _with_check_digit(formed)) \
-        .when(kind == "name", _made_up_name(entity, key, attempt)).otherwise(F.concat(formed, longer))
+        .when(kind == "word", _stem(entity, digest, attempt)).otherwise(F.concat(formed, longer))
 
 
 def surrogate_table(entities: DataFrame, key: str) -> DataFrame:
-    """(entity, surrogate) for every distinct ``entity``: no surrogate occurs twice or is an entity itself.
+    """Add ``surrogate`` to the distinct rows of ``entity``, ``kind`` and ``female``: none occurs twice or is an entity itself.
 
-    Entities whose candidate is taken draw again, the others keep theirs; the rounds end
-    when none is left.
+    For names this holds for each of their words, whatever its case and gender; initials
+    only get another letter. Entities and words whose candidate is taken draw again, the
+    others keep theirs; the rounds end when none is left.
     """
     checkpoint_root(entities.sparkSession)
-    real = entities.select("entity").distinct().withColumn("kind", _kind(F.col("entity"))).checkpoint()
+    entities = entities.select("entity", "kind", "female").distinct().checkpoint()
+    rest = F.regexp_replace("entity", f"^{_TITLE}", "")
+    words = entities.where("kind = 'name'").select("entity", "kind", "female", F.posexplode(F.regexp_extract_all(rest, F.lit(_WORD), F.lit(0))).alias("at", "word"))
+    endings = "|".join(ending for _, *both in _SYLLABLES.values() for ending in both)
+    real = entities.where("kind != 'name'").select("entity", "kind", F.col("entity").alias("surrogate")).unionByName(
+        words.select(F.lower("word").alias("entity"), F.lit("word").alias("kind")).distinct()
+        .withColumn("surrogate", F.regexp_replace("entity", f"(?:{endings})$", ""))).checkpoint()
     done, open_, attempt = None, real, 0
     while attempt == 0 or not open_.isEmpty():
         drawn = open_.withColumn("surrogate", _candidate(F.col("entity"), F.col("kind"), key, attempt))
-        free = drawn.join(real.select(F.col("entity").alias("surrogate")), "surrogate", "left_anti")
+        free = drawn.join(real.select("surrogate"), "surrogate", "left_anti")
         if done is not None:
             free = free.join(done.select("surrogate"), "surrogate", "left_anti")
-        won = free.groupBy("surrogate").agg(F.min("entity").alias("entity")).select("entity", "surrogate")
+        won = free.groupBy("surrogate").agg(F.min(F.struct("entity", "kind")).alias("of")).select("of.*", "surrogate")
         done = (won if done is None else done.unionByName(won)).checkpoint()
-        open_ = real.join(done, "entity", "left_anti").checkpoint()
+        open_ = real.join(done, ["entity", "kind"], "left_anti").checkpoint()
         attempt += 1
-    return done
+    stems = done.where("kind = 'word'").select(F.col("entity").alias("_word"), F.col("surrogate").alias("stem"))
+    names = words.join(stems, F.lower("word") == F.col("_word")).groupBy("entity", "kind", "female") \
+        .agg(F.sort_array(F.collect_list(F.struct("at", _made_up(F.col("word"), F.col("stem"), F.col("female")).alias("new")))).alias("new"))
+    title = F.regexp_extract("entity", f"^{_TITLE}", 0)
+    return done.where("kind != 'word'").select("entity", "kind", F.lit(False).alias("female"), "surrogate").unionByName(
+        names.select("entity", "kind", "female", F.concat(title, _filled(rest, _WORD, F.col("new.new"))).alias("surrogate")))
 
 
 def replace_personal_data(documents: DataFrame, key: str) -> DataFrame:
@@ -148,10 +170,11 @@ def replace_personal_data(documents: DataFrame, key: str) -> DataFrame:
     checkpoint_root(documents.sparkSession)
     hits = F.when(F.col("text").rlike(_HINT), F.regexp_extract_all("text", F.lit(ENTITY), F.lit(0)))
     found = documents.select(F.col("doc_id").alias("_id"), F.xxhash64("text").alias("_key"), hits.alias("_hits")) \
-        .where(F.size("_hits") > 0).distinct().select("_id", "_key", F.posexplode("_hits").alias("at", "entity")).checkpoint()
-    replaced = found.join(surrogate_table(found, key), "entity").groupBy("_id", "_key") \
+        .where(F.size("_hits") > 0).distinct().select("_id", "_key", F.posexplode("_hits").alias("at", "entity")) \
+        .withColumns({"kind": _kind(F.col("entity")), "female": F.col("entity").rlike(_FEMALE)}).checkpoint()
+    replaced = found.join(surrogate_table(found, key), ["entity", "kind", "female"]).groupBy("_id", "_key") \
         .agg(F.sort_array(F.collect_list(F.struct("at", "surrogate"))).alias("_new"))
-    rebuilt = F.array_join(F.zip_with(F.split("text", ENTITY), "_new", lambda gap, new: F.concat(gap, F.coalesce(new["surrogate"], F.lit("")))), "")
+    rebuilt = _filled(F.col("text"), ENTITY, F.col("_new.surrogate"))
     return documents.join(replaced, same(F.col("doc_id"), F.col("_id")) & (F.xxhash64("text") == F.col("_key")), "left") \
         .select(*documents.columns, F.when(F.col("_new").isNull(), F.col("text")).otherwise(rebuilt).alias("safe_text"),
                 F.coalesce(F.size("_new"), F.lit(0)).cast("long").alias("n_entities"))

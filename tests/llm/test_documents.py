@@ -119,6 +119,18 @@ def test_national_phone_numbers_are_replaced_and_plain_numbers_stay(spark):
         assert re.sub(r"\d", "9", got[i]) == re.sub(r"\d", "9", text)
 
 
+def test_words_of_names_have_distinct_surrogates_everywhere(spark):
+    # made-up surnames, enough for some to draw the same syllables
+    surnames = [f"{a}{b}{c}".capitalize() for a in WORDS for b in WORDS for c in WORDS[:5]]
+    rows = [(i, f"{'Mr' if i % 2 else 'Herr'} {x}; Mr John {x}; Mrs {x}") for i, x in enumerate(surnames)]
+    seen = set()
+    for row in surrogates.replace_personal_data(frame(spark, rows), "key").collect():
+        alone, full, wife = (name.split(" ")[-1] for name in row.safe_text.split("; "))
+        assert alone == full and wife.removesuffix("lina") == alone.removesuffix("ron")
+        seen.add(alone)
+    assert len(seen) == len(surnames)
+
+
 def test_lexicon_is_learned_and_sees_through_disguise(spark):
     draw = random.Random(3)
     rows = [(f"{prose(i, 30)} {'wretch' if i % 4 == 0 else ''} {prose(i + 999, draw.randrange(60))}", int(i % 4 == 0)) for i in range(400)]
