@@ -7,6 +7,10 @@ stay digits, letters stay letters of the same case; cards pass their check sum,
 addresses stay valid, names keep their script and the gender of their title. Each word
 of a name has its own surrogate, so that names which share a surname still do.
 
+Names are found behind a title and run over all capitalised words that follow, which may
+take in a word too many. Wherever the document holds one of their words again, with or
+without a title, it is replaced as well.
+
 Everything runs as DataFrame expressions. Texts are searched where they are read; only
 entities are shuffled, and the few texts that hold any meet their surrogates.
 """
@@ -27,8 +31,11 @@ TITLES = {"f": ("Mrs", "Ms", "Miss", "Frau", "Mme", "Madame", "Mlle", "Sra", "Se
           "m": ("Mr", "Herr", "Monsieur", "Sr", "Señor", "господин", "κύριος")}
 _TITLE = rf"(?:{'|'.join(t for titles in TITLES.values() for t in titles)})\.? "
 _FEMALE = rf"^(?:{'|'.join(TITLES['f'])})\.? "
-_WORD = r"\p{Lu}\p{L}+"
-_NAME = rf"{_WORD}(?:[ -]{_WORD})?"
+_FULL_WORD = r"(?:\p{Lu}['’])?\p{Lu}[\p{L}\p{M}]+"
+_WORD = rf"{_FULL_WORD}|\b\p{{Lu}}\."
+# What may stand before a word of a name: particles, which stay, and initials.
+_BEFORE = r"(?:(?:von|van|vom|zu|zur|der|den|ter|ten|de|del|della|di|da|du|des|dos|la|las|los|le|y) |d['’]|\p{Lu}\. ?)*"
+_NAME = rf"{_BEFORE}{_FULL_WORD}(?:[ -]{_BEFORE}{_FULL_WORD})*(?: \p{{Lu}}\.)?"
 # National phone numbers as written in North America, France, Germany and Britain, and Spain. Without any
 # separator only those with a leading 0 are told from plain numbers, and round millions are none.
 _NATIONAL = (r"(?:1[ .-])?[2-9]\d{2}(?<dash>[ .-])[2-9]\d{2}\k<dash>\d{4}",
@@ -46,11 +53,10 @@ KINDS = {
              rf"|(?<![\w+]|\d[.,:/-])(?:{'|'.join(_NATIONAL)})(?!\w|[.,:/-]\d)",
     "card": r"(?<!\w)(?:\d{4}[ -]?){3}\d{1,7}(?!\w)",
     "number": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
-    "name": rf"\b{_TITLE}{_NAME}",
 }
 ENTITY = "|".join(f"(?:{form})" for form in KINDS.values())
 # A quick test that every text with an entity passes.
-_HINT = rf"[@\d]|AKIA|gh._|sk-|[=:]|\b(?:{'|'.join(t for titles in TITLES.values() for t in titles)})\b"
+_HINT = rf"[@\d]|AKIA|gh._|sk-|[=:]|\b{_TITLE}"
 
 # Building blocks of names by script: syllables, then endings of female and of male names.
 _SYLLABLES = {
@@ -160,6 +166,21 @@ def surrogate_table(entities: DataFrame, key: str) -> DataFrame:
         names.select("entity", "kind", "female", F.concat(title, _filled(rest, _WORD, F.col("new.new"))).alias("surrogate")))
 
 
+def _mentions(titled: Column) -> Column:
+    """The form of all mentions of a document's names, given those with a title; null if there are none."""
+    words = F.regexp_extract_all(F.array_join(F.transform(titled, lambda name: F.regexp_replace(name, f"^{_TITLE}", "")), "\n"), F.lit(_FULL_WORD), F.lit(0))
+    spelt = F.array_distinct(F.flatten(F.transform(words, lambda word: F.array(word, F.initcap(word), F.upper(word)))))
+    known = F.concat(F.lit(_BEFORE + "(?:"), F.array_join(spelt, "|"), F.lit(r")(?![\p{L}\p{M}\p{N}])"))
+    return F.when(F.size(titled) > 0, F.concat(F.lit(rf"(?<![\p{{L}}\p{{M}}\p{{N}}])(?:{_TITLE})?"), known, F.lit("(?:[ -]"), known, F.lit(r")*(?: \p{Lu}\.)?")))
+
+
+def _is_female(name: Column, titled: Column) -> Column:
+    """Whether a name has a female title or, without a title, the first titled name with its first word has."""
+    first = F.lower(F.regexp_extract(name, _FULL_WORD, 0))
+    same_person = F.get(F.filter(titled, lambda other: F.array_contains(F.split(F.lower(other), "[ -]"), first)), F.lit(0))
+    return F.coalesce(F.when(name.rlike(f"^{_TITLE}"), name).otherwise(same_person).rlike(_FEMALE), F.lit(False))
+
+
 def replace_personal_data(documents: DataFrame, key: str) -> DataFrame:
     """Add ``safe_text``, the text with surrogates in place of entities, and ``n_entities``.
 
@@ -168,13 +189,20 @@ def replace_personal_data(documents: DataFrame, key: str) -> DataFrame:
     """
     documents = documents.drop("safe_text", "n_entities")
     checkpoint_root(documents.sparkSession)
-    hits = F.when(F.col("text").rlike(_HINT), F.regexp_extract_all("text", F.lit(ENTITY), F.lit(0)))
-    found = documents.select(F.col("doc_id").alias("_id"), F.xxhash64("text").alias("_key"), hits.alias("_hits")) \
-        .where(F.size("_hits") > 0).distinct().select("_id", "_key", F.posexplode("_hits").alias("at", "entity")) \
-        .withColumns({"kind": _kind(F.col("entity")), "female": F.col("entity").rlike(_FEMALE)}).checkpoint()
+
+    def form(names: str) -> Column:
+        return F.when(F.col(names).isNull(), ENTITY).otherwise(F.concat(F.lit(ENTITY + "|"), names))
+    titled = F.when(F.col("text").rlike(rf"\b{_TITLE}"), F.regexp_extract_all("text", F.lit(rf"\b{_TITLE}{_NAME}"), F.lit(0)))
+    found = documents.select(F.col("doc_id").alias("_id"), "text", titled.alias("_titled")).withColumn("_names", _mentions(F.col("_titled"))) \
+        .select("_id", F.xxhash64("text").alias("_key"), "_titled", "_names",
+                F.when(F.col("text").rlike(_HINT), F.regexp_extract_all("text", form("_names"), F.lit(0))).alias("_hits")) \
+        .where(F.size("_hits") > 0).distinct().select("_id", "_key", "_titled", "_names", F.posexplode("_hits").alias("at", "entity"))
+    is_name = F.coalesce(F.rlike("entity", F.concat(F.lit("^(?:"), "_names", F.lit(")$"))), F.lit(False))
+    found = found.withColumn("kind", F.when(is_name, "name").otherwise(_kind(F.col("entity")))) \
+        .withColumn("female", (F.col("kind") == "name") & _is_female(F.col("entity"), F.col("_titled"))).drop("_titled").checkpoint()
     replaced = found.join(surrogate_table(found, key), ["entity", "kind", "female"]).groupBy("_id", "_key") \
-        .agg(F.sort_array(F.collect_list(F.struct("at", "surrogate"))).alias("_new"))
-    rebuilt = _filled(F.col("text"), ENTITY, F.col("_new.surrogate"))
+        .agg(F.sort_array(F.collect_list(F.struct("at", "surrogate"))).alias("_new"), F.first("_names").alias("_names"))
+    rebuilt = _filled(F.col("text"), form("_names"), F.col("_new.surrogate"))
     return documents.join(replaced, same(F.col("doc_id"), F.col("_id")) & (F.xxhash64("text") == F.col("_key")), "left") \
         .select(*documents.columns, F.when(F.col("_new").isNull(), F.col("text")).otherwise(rebuilt).alias("safe_text"),
                 F.coalesce(F.size("_new"), F.lit(0)).cast("long").alias("n_entities"))

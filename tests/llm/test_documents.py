@@ -131,6 +131,21 @@ def test_words_of_names_have_distinct_surrogates_everywhere(spark):
     assert len(seen) == len(surnames)
 
 
+def test_names_are_replaced_whole_and_wherever_they_return(spark):
+    # made-up people
+    rows = [(1, "Mrs Ann Maria Lee came. Ann Lee sat; Lee's hat, ANN too. Leeds and Annex stay, and so does Bob."),
+            (2, "Frau Anna Müller-Schmidt, dann Schmidt und Müller."), (3, "Ann Lee has no title here."),
+            (4, "Mr J. O'Brien met Herr von Braun. O'Brien left, Braun stayed, Mr Braun too.")]
+    got = {r.doc_id: r for r in surrogates.replace_personal_data(frame(spark, rows), "key").collect()}
+    ann, maria, lee = re.match(r"Mrs (\w+lina) (\w+lina) (\w+lina) came", got[1].safe_text).groups()
+    assert got[1].safe_text == f"Mrs {ann} {maria} {lee} came. {ann} {lee} sat; {lee}'s hat, {ann.upper()} too. Leeds and Annex stay, and so does Bob."
+    assert got[1].n_entities == 4 and len({ann, maria, lee}) == 3
+    mueller, schmidt = re.match(r"Frau \w+lina (\w+lina)-(\w+lina),", got[2].safe_text).groups()
+    assert got[2].safe_text.endswith(f", dann {schmidt} und {mueller}.") and got[3].safe_text == rows[2][1]
+    brien, braun = re.match(r"Mr [A-Z]\. (\w+ron) met Herr von (\w+ron)\.", got[4].safe_text).groups()
+    assert got[4].safe_text.endswith(f". {brien} left, {braun} stayed, Mr {braun} too.")
+
+
 def test_lexicon_is_learned_and_sees_through_disguise(spark):
     draw = random.Random(3)
     rows = [(f"{prose(i, 30)} {'wretch' if i % 4 == 0 else ''} {prose(i + 999, draw.randrange(60))}", int(i % 4 == 0)) for i in range(400)]
