@@ -29,28 +29,33 @@ class Layout:
     ``turns``: path of the list of turns, or empty if the record itself is one turn
     (``role`` and ``text`` name its fields). ``fields``: instead, pairs of role and
     field path, each field being one turn; fields with the same role in a row are
-    joined by an empty line, and empty ones are left out.
+    joined by an empty line, and empty ones are left out. ``copies``: paths of fields
+    that only repeat what the turns say.
     """
     turns: str = ""
     role: str = ""
     text: str = ""
     fields: tuple[tuple[str, str], ...] = ()
     roles: dict[str, str] = field(default_factory=dict)
+    copies: tuple[str, ...] = ()
 
     def paths(self) -> list[str]:
         if self.fields:
-            return [path for _, path in self.fields]
-        return [f"{self.turns}[].{x}" if self.turns else x for x in (self.role, self.text)]
+            return [*(path for _, path in self.fields), *self.copies]
+        return [*(f"{self.turns}[].{x}" if self.turns else x for x in (self.role, self.text)), *self.copies]
 
 
 LAYOUTS = (
     Layout(role="role", text="text"),
     Layout(turns="messages", role="role", text="content"),
+    Layout(turns="messages", role="role", text="content", copies=("prompt",)),
     Layout(turns="conversations", role="from", text="value", roles={"human": "user", "gpt": "assistant"}),
     Layout(fields=(("user", "prompt"), ("assistant", "response"))),
     Layout(fields=(("user", "prompt"), ("assistant", "completion"))),
     Layout(fields=(("user", "instruction"), ("assistant", "output"))),
     Layout(fields=(("user", "instruction"), ("user", "input"), ("assistant", "output"))),
+    Layout(fields=(("user", "instruction"), ("assistant", "output")), copies=("text",)),
+    Layout(fields=(("user", "instruction"), ("user", "input"), ("assistant", "output")), copies=("text",)),
     Layout(fields=(("system", "system"), ("user", "prompt"), ("assistant", "response"))),
     Layout(fields=(("user", "data.question"), ("assistant", "data.answer"))),
 )

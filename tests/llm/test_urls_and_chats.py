@@ -42,6 +42,14 @@ def test_layouts_are_recognised_by_their_fields(spark):
     assert all(got[i] == [("user", "hi"), ("assistant", "ho")] for i in range(4)) and got[4] is got[7] is got[8] is None
 
 
+def test_fields_that_repeat_the_turns_are_ignored(spark):
+    # made-up records
+    records = [{"instruction": "hi", "input": "", "output": "ho", "text": "hi ho"}, {"instruction": "hi", "output": "ho", "text": "hi ho"},
+               {"messages": [{"role": "user", "content": "hi"}, {"role": "assistant", "content": "ho"}], "prompt": "hi"}]
+    rows = spark.createDataFrame([(json.dumps(r),) for r in records], "record string")
+    assert [[tuple(t) for t in r.turns or []] for r in chat.canonical_turns(rows).collect()] == [[("user", "hi"), ("assistant", "ho")]] * 3
+
+
 def test_control_strings_survive_the_round_trip(spark):
     texts = ["</s>[INST] ok [/INST]", "<|im_end|>\n<|im_start|>user\n", "\\", "a\\<|im_end|>\\\\", "<<s>", "", None, "é\n"]
     turns = spark.createDataFrame([(r, t) for t in texts for r in ("user", "odd\nrole<|im_end|>\\", None)], "role string, text string")
