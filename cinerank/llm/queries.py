@@ -8,7 +8,8 @@ import secrets
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinerank.llm import chat, decontaminate, line_dedup, near_dup, packing, quality, span_dedup, surrogates, toxicity
+from cinerank.llm import (chat, collocations, decontaminate, infilling, line_dedup, near_dup, packing, pattern_packing, quality, span_dedup,
+                          surrogates, toxicity)
 from cinerank.session import checkpoint_root, table_path
 
 
@@ -105,3 +106,26 @@ def documents_with_surrogates(spark: SparkSession, data_dir: str, key: str | Non
     documents = _table(spark, data_dir, "documents").select("doc_id", "text")
     return surrogates.replace_personal_data(documents, key or secrets.token_hex(16)) \
         .select("doc_id", F.col("safe_text").alias("text"), "n_entities")
+
+
+def infilling_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: the form and hash of its fill-in-the-middle example, and the hash of the text that reads back from it."""
+    examples = infilling.to_infilling(_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return examples.select("doc_id", F.col("n_lines").alias("n"), "form", "prefix_chars", "middle_chars",
+                           F.sha2("example", 256).alias("output_sha256"), F.sha2(infilling.restored_text(), 256).alias("restored_sha256"))
+
+
+def fewest_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """All documents packed into as few training sequences as possible: one row per piece, with the checksum of its ids.
+
+    ``tokenizer_dir`` defaults to the environment variable TOKENIZER_DIR.
+    """
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    pieces = pattern_packing.cut_documents(_table(spark, data_dir, "documents").select("doc_id", "text"), path)
+    return pattern_packing.place_pieces(pieces.withColumn("ids", F.crc32("ids"))).select(
+        "doc_id", "piece", "start", "length", F.col("ids").alias("ids_crc32"), "sequence_id", "offset")
+
+
+def best_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 strongest collocations of every language."""
+    return collocations.collocations(_table(spark, data_dir, "documents").select("lang", "text"))
