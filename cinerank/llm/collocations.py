@@ -11,7 +11,7 @@ quotient, and a shard merges what it gets.
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import repeat
 
 import numpy as np
@@ -186,8 +186,11 @@ def count_words(documents: DataFrame) -> DataFrame:
     return documents.mapInArrow(count, "lang string, word binary, n long").groupBy("lang", "word").agg(F.sum("n").alias("n"))
 
 
-def _numbered_by_lookup(documents: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """The texts as word numbers, found in a table that every task gets."""
+FILTERS = "size int, shard long, filter binary"
+
+
+def _filters_by_lookup(documents: DataFrame, vocabulary: DataFrame, count: Callable) -> DataFrame:
+    """What ``count`` makes of the texts as word numbers, which are found in a table that every task gets."""
     numbers: dict[str, dict[bytes, int]] = defaultdict(dict)
     for row in vocabulary.collect():
         numbers[row.lang][bytes(row.word)] = row.id
@@ -200,10 +203,10 @@ def _numbered_by_lookup(documents: DataFrame, vocabulary: DataFrame) -> DataFram
                 found = [np.fromiter(map(sent.value.get(lang, {}).get, words := words_of(text.as_py()), repeat(0)), "int32", len(words))
                          for lang, text in zip(part.column("lang").to_pylist(), part.column("text"))]
                 yield pa.RecordBatch.from_arrays([pa.array([ids.tobytes() for ids in found], pa.binary())], ["ids"])
-    return documents.mapInArrow(look_up, "ids binary")
+    return documents.mapInArrow(lambda batches: count(look_up(batches)), FILTERS)
 
 
-def _numbered_by_join(documents: DataFrame, vocabulary: DataFrame) -> DataFrame:
+def _filters_by_join(documents: DataFrame, vocabulary: DataFrame, count: Callable) -> DataFrame:
     """The same for any size of the vocabulary: words travel to their numbers and back to their texts."""
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -218,11 +221,11 @@ def _numbered_by_join(documents: DataFrame, vocabulary: DataFrame) -> DataFrame:
     words = documents.withColumn("row", F.monotonically_increasing_id()).mapInArrow(split, "row long, at int, lang string, word binary")
     return words.join(vocabulary, ["lang", "word"], "left").groupBy("row") \
         .agg(F.array_sort(F.collect_list(F.struct("at", F.coalesce("id", F.lit(0)).alias("id")))).alias("found")) \
-        .select(as_bytes("found.id").alias("ids"))
+        .select(as_bytes("found.id").alias("ids")).mapInArrow(count, FILTERS)
 
 
-def frequent_phrases(documents: DataFrame, least: int = 30, max_lookup_words: int = 1_000_000, chunk_words: int = 2_000_000,
-                     shard_words: int = 4_000_000) -> tuple[DataFrame, DataFrame]:
+def frequent_phrases(documents: DataFrame, least: int = 30, max_lookup_words: int = 1_000_000, chunk_words: int = 1_000_000,
+                     shard_words: int = 1_000_000) -> tuple[DataFrame, DataFrame]:
     """``(lang, words, f)`` for all phrases of one to four words found ``least`` times, and ``(lang, n)`` with all word occurrences.
 
     Up to ``max_lookup_words`` frequent words, their numbers are sent to every task; beyond
@@ -236,7 +239,6 @@ def frequent_phrases(documents: DataFrame, least: int = 30, max_lookup_words: in
     totals = words.groupBy("lang").agg(F.sum("n").alias("n"))
     n_words, n_frequent = totals.agg(F.sum("n")).first()[0] or 0, vocabulary.count()
     word_bits, shard_bits = max(1, n_frequent.bit_length()), max(0, n_words // shard_words).bit_length()
-    numbered = _numbered_by_lookup if n_frequent <= max_lookup_words else _numbered_by_join
 
     def count_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, n = [], 0
@@ -255,7 +257,8 @@ def frequent_phrases(documents: DataFrame, least: int = 30, max_lookup_words: in
         if held:
             yield filters()
 
-    filters = numbered(documents, vocabulary.select("lang", "word", "id")).mapInArrow(count_runs, "size int, shard long, filter binary")
+    counted = _filters_by_lookup if n_frequent <= max_lookup_words else _filters_by_join
+    filters = counted(documents, vocabulary.select("lang", "word", "id"), count_runs)
     runs = _runs_at_least(filters, word_bits, shard_bits, least).checkpoint()
     spelt = runs.select("ids", "a", F.posexplode("ids").alias("at", "id")).join(vocabulary.select("id", "lang", "word"), "id") \
         .groupBy("ids").agg(F.first("lang").alias("lang"), F.first("a").alias("f"), F.array_sort(F.collect_list(F.struct("at", "word"))).alias("words"))
