@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 
 FIELD_SEPARATOR = "::"
 
-_INTEGER = r"^ *[+-]?[0-9]+ *$"
-_DECIMAL = r"^ *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+) *$"
+# \z is the very end; $ would also match before a carriage return.
+_INTEGER = r"^ *[+-]?[0-9]+ *\z"
+_DECIMAL = r"^ *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+) *\z"
 
 
 def col_(c) -> Column:

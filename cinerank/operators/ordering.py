@@ -86,3 +86,14 @@ def with_group_head(df: DataFrame, keys, order: Sequence[str], values: Sequence[
     heads = df.groupBy(*keys).agg(F.min(candidate).alias("_head")) \
         .select(*keys, *[F.col(f"_head.{c}").alias(prefix + c) for c in fields])
     return df.join(heads, keys, "left")
+
+
+def position_in_group(df: DataFrame, group: str, order: Sequence[Column], out: str = "position") -> DataFrame:
+    """Attach the 1-based position of each row within its ``group``, for groups too large for one task.
+
+    All rows are placed in one distributed sort; a group's rows stand together there, so
+    its smallest place gives the offset.
+    """
+    placed = global_position(df, [F.col(group), *order], "_place").checkpoint()
+    starts = placed.groupBy(group).agg(F.min("_place").alias("_start"))
+    return placed.join(starts, group).select(*df.columns, (F.col("_place") - F.col("_start") + 1).cast("int").alias(out))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,3 +21,15 @@ def union_tagged(frames_by_tag: Mapping[str, DataFrame], tag_col: str = "source"
     if columns:
         result = result.select(*columns)
     return result
+
+
+def multiset_difference(left: DataFrame, right: DataFrame, columns: Sequence[str], side: str = "side", extra: str = "n_extra",
+                        names: tuple[str, str] = ("left", "right")) -> DataFrame:
+    """Distinct rows that the two tables hold a different number of times, with the side that has more and how many more.
+
+    Rows are equal when all ``columns`` are; NULL equals NULL. Both tables are counted in
+    one aggregate that is reduced before the shuffle, so a row repeated millions of times is no hot spot.
+    """
+    both = left.select(*columns, F.lit(1).alias("_n")).unionAll(right.select(*columns, F.lit(-1).alias("_n")))
+    return both.groupBy(*columns).agg(F.sum("_n").alias("_n")).where("_n != 0") \
+        .select(*columns, F.when(F.col("_n") > 0, names[0]).otherwise(names[1]).alias(side), F.abs("_n").alias(extra))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,10 +31,17 @@ def write_report(spark: SparkSession, path: str, report: dict) -> None:
 
 
 def observation_dict(obs: Observation) -> dict:
+    """The counts of ``observe_lines``, once an action on the observed lines has ended."""
+    return dict(obs.get)
+
+
+def refuse_existing(spark: SparkSession, path: str) -> None:
+    """Raise an error if there is anything at ``path``."""
     try:
-        return dict(obs.get)
-    except Exception:  # the observed plan was never run (e.g. it failed)
-        return {}
+        spark.read.text(path)
+    except AnalysisException:
+        return
+    raise ValueError(f"output folder {path} already exists")
 
 
-__all__ = ["run_dir", "observe_lines", "write_report", "observation_dict", "path_join"]
+__all__ = ["run_dir", "observe_lines", "write_report", "observation_dict", "refuse_existing", "path_join"]

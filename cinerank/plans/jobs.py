@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from cinerank.operators import aggregates as A
 from cinerank.operators import filters as P
@@ -74,7 +74,7 @@ def genre_counts_job(spark: SparkSession, data_dir: str, out_dir: str | None = N
     parsed, obs = observe_lines(L.parse_movie_lines(src.movie_lines(spark, data_dir).select("line_id", "value")),
                                 "movie_lines")
     movies = _read(parsed, strict)
-    counts = A.count_by(P.explode_tags(movies, "genres_raw", "genre"), "genre", "n_movies").orderBy("genre")
+    counts = materialize(A.count_by(P.explode_tags(movies, "genres_raw", "genre"), "genre", "n_movies"), path_join(out, "rows")).orderBy("genre")
     write_tsv(counts, path_join(out, "counts"))
     write_report(spark, path_join(out, "report"), observation_dict(obs))
     return counts
@@ -87,7 +87,7 @@ def titles_with_genres_job(spark: SparkSession, data_dir: str, genres: str = "Co
     parsed, obs = observe_lines(L.parse_movie_lines(src.movie_lines(spark, data_dir).select("line_id", "value")),
                                 "movie_lines")
     movies = _read(parsed, strict)
-    titles = P.filter_all_tags(movies, "genres_raw", parse_genre_argument(genres)).select("title").orderBy("title")
+    titles = materialize(P.filter_all_tags(movies, "genres_raw", parse_genre_argument(genres)).select("title"), path_join(out, "rows")).orderBy("title")
     write_tsv(titles, path_join(out, "titles"))
     write_report(spark, path_join(out, "report"), observation_dict(obs))
     return titles
@@ -99,8 +99,8 @@ def titles_with_genres_as_written_job(spark: SparkSession, data_dir: str, genres
     out = run_dir(spark, out_dir, "titles-with-genres-as-written-job")
     parsed, obs = observe_lines(L.parse_movie_lines(src.movie_lines(spark, data_dir).select("line_id", "value")),
                                 "movie_lines")
-    titles = P.filter_all_tags_as_written(L.valid(parsed), "genres_raw", parse_genre_argument(genres)) \
-        .select("title").orderBy("title")
+    titles = materialize(P.filter_all_tags_as_written(L.valid(parsed), "genres_raw", parse_genre_argument(genres)).select("title"),
+                         path_join(out, "rows")).orderBy("title")
     write_tsv(titles, path_join(out, "titles"))
     write_report(spark, path_join(out, "report"), observation_dict(obs))
     return titles
@@ -119,6 +119,18 @@ def latest_user_lines(spark: SparkSession, data_dir: str) -> DataFrame:
                           "user_id", "line_id")
 
 
+def _stored_catalogue(spark: SparkSession, data_dir: str, out: str) -> tuple[DataFrame, Observation]:
+    """The last valid line of every delivered movie, kept as a table, and the counts of read and malformed lines."""
+    parsed, obs = observe_lines(L.parse_movie_lines(src.movie_lines(spark, data_dir).select("line_id", "value")), "movie_lines")
+    last = A.last_per_key(L.valid(parsed).select("movie_id", "line_id", "title", "genres_raw"), "movie_id", "line_id")
+    return materialize(last, path_join(out, "catalogue")), obs
+
+
+def _write_counts(spark: SparkSession, out: str, **counts: Observation) -> None:
+    """Report read and malformed lines of every input."""
+    write_report(spark, path_join(out, "report"), {name: observation_dict(obs) for name, obs in counts.items()})
+
+
 def _movie_averages_from_lines(spark: SparkSession, data_dir: str, out: str):
     parsed, obs = observe_lines(L.parse_rating_lines(src.rating_lines(spark, data_dir).select("line_id", "value")),
                                 "rating_lines")
@@ -135,11 +147,12 @@ def top_action_movies_job(spark: SparkSession, data_dir: str, genre: str = "Acti
     """
     out = run_dir(spark, out_dir, "top-action-movies-job")
     averages, obs = _movie_averages_from_lines(spark, data_dir, out)
-    movies = P.filter_tag(latest_movie_lines(spark, data_dir), "genres_raw", genre)
+    catalogue, movie_obs = _stored_catalogue(spark, data_dir, out)
+    movies = P.filter_tag(catalogue, "genres_raw", genre)
     joined = J.lookup_join(averages, movies, "movie_id").select("movie_id", "title", "genres_raw", "avg_rating")
     top = O.top_k(joined, "avg_rating", k)
     write_tsv(top, path_join(out, "top"))
-    write_report(spark, path_join(out, "report"), observation_dict(obs))
+    _write_counts(spark, out, rating_lines=obs, movie_lines=movie_obs)
     return top
 
 
@@ -150,12 +163,13 @@ def top_action_movies_as_written_job(spark: SparkSession, data_dir: str, needle:
     movies without ratings kept with the rating ``unrated`` (1.1)."""
     out = run_dir(spark, out_dir, "top-action-movies-as-written-job")
     averages, obs = _movie_averages_from_lines(spark, data_dir, out)
-    movies = P.filter_contains(latest_movie_lines(spark, data_dir), ["title", "genres_raw"], needle)
+    catalogue, movie_obs = _stored_catalogue(spark, data_dir, out)
+    movies = P.filter_contains(catalogue, ["title", "genres_raw"], needle)
     joined = J.lookup_join_with_default(movies, averages, "movie_id", {"avg_rating": float(unrated)}) \
         .select("movie_id", "title", "genres_raw", "avg_rating")
     top = O.top_k(joined, "avg_rating", k)
     write_tsv(top, path_join(out, "top"))
-    write_report(spark, path_join(out, "report"), observation_dict(obs))
+    _write_counts(spark, out, rating_lines=obs, movie_lines=movie_obs)
     return top
 
 
@@ -171,16 +185,18 @@ def male_rating_band_job(spark: SparkSession, data_dir: str, genres: str = "Acti
     out = run_dir(spark, out_dir, "male-rating-band-job")
     parsed, obs = observe_lines(L.parse_rating_lines(src.rating_lines(spark, data_dir).select("line_id", "value")),
                                 "rating_lines")
-    users = latest_user_lines(spark, data_dir)
+    user_lines, user_obs = observe_lines(L.parse_user_lines(src.user_lines(spark, data_dir).select("line_id", "value")), "user_lines")
+    users = materialize(A.last_per_key(L.valid(user_lines).select("user_id", "line_id", "gender"), "user_id", "line_id"), path_join(out, "users"))
     cohort = P.filter_equals_ignore_case(users, "gender", gender).select("user_id")
     pairs = materialize(J.cohort_semi_join(L.valid(parsed), cohort, "user_id").select("movie_id", "rating"),
                         path_join(out, "cohort_ratings"))
     means = P.filter_between(A.average_by(pairs, "movie_id", count=None), "avg_rating", lo, hi)
-    movies = P.filter_any_tag(latest_movie_lines(spark, data_dir), "genres_raw", parse_genre_argument(genres))
+    catalogue, movie_obs = _stored_catalogue(spark, data_dir, out)
+    movies = P.filter_any_tag(catalogue, "genres_raw", parse_genre_argument(genres))
     result = J.lookup_join(means, movies, "movie_id").select("movie_id", "title", "genres_raw", "avg_rating")
-    result = O.sort_by_key(result, "movie_id")
+    result = O.sort_by_key(materialize(result, path_join(out, "rows")), "movie_id")
     write_delimited(result, path_join(out, "band"), "::")
-    write_report(spark, path_join(out, "report"), observation_dict(obs))
+    _write_counts(spark, out, rating_lines=obs, movie_lines=movie_obs, user_lines=user_obs)
     return result
 
 

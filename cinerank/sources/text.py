@@ -18,8 +18,16 @@ CHARSET_ALIASES = {"latin-1": "iso-8859-1", "latin1": "iso-8859-1", "utf8": "utf
 
 
 def read_lines(spark: SparkSession, path: str, encoding: str = "utf-8") -> DataFrame:
-    """Raw lines with their source file. ``encoding='latin-1'`` re-decodes the bytes."""
-    df = spark.read.text(path).select("value", F.col("_metadata.file_path").alias("source_file"))
+    """Raw lines with their source file and their ``place``, which ascends in the order of the lines.
+
+    Only line feeds end a line; a carriage return before one is left to the parser.
+    ``encoding='latin-1'`` re-decodes the bytes.
+    """
+    df = spark.read.text(path, lineSep="\n").select(
+        "value", F.col("_metadata.file_path").alias("source_file"),
+        # A task reads a block of a file from its start, so its running numbers ascend within the block.
+        F.struct(F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
+                 F.monotonically_increasing_id().alias("row")).alias("place"))
     charset = CHARSET_ALIASES.get(encoding.lower(), encoding.lower())
     if charset != "utf-8":
         # The text source keeps the raw bytes; re-decode them with the file's charset.

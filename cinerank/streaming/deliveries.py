@@ -210,11 +210,11 @@ FIRST_ARRIVAL_SCHEMA = "line_id BIGINT, drop_id INT, user_id BIGINT, movie_id BI
 
 
 def _first_arrival(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Emit a rating the first time it is seen (smallest line_id of that delivery), then remember it."""
+    """Emit a rating the first time it is seen (smallest line_id of the earliest delivery), then remember it."""
     if state.exists:
         return
     rows = pd.concat(list(batches))
-    first = rows.loc[[rows["line_id"].idxmin()]]
+    first = rows.sort_values(["drop_id", "line_id"]).head(1)
     state.update((True,))
     yield first[["line_id", "drop_id", "user_id", "movie_id", "rating", "ts"]]
 

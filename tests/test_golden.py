@@ -121,6 +121,7 @@ def test_reingesting_a_corrected_delivery_leaves_nothing_old(spark, tmp_path):
                       "value": ["1::2::4::5", line]}).to_parquet(tmp_path / "rating_lines.parquet", index=False)
         assert deliveries.rating_lines_ingest(spark, str(tmp_path), out_dir=out).count() == good
         assert [tuple(r) for r in spark.read.parquet(out + "/counts").select("n_read", "n_valid", "n_malformed").collect()] == [(2, good, 2 - good)]
+        assert [r.line_id for r in spark.read.parquet(out + "/quarantine").collect()] == [2][good - 1:]
     assert deliveries.rating_lines_ingest(spark, str(tmp_path), out_dir=out, drops=[]).count() == 2
 
 
@@ -147,6 +148,20 @@ def test_archive_append_is_idempotent(spark, folder, tmp_path):
     assert deliveries.ratings_archive_append(spark, folder, out_dir=out).count() == n_first
 
 
+def test_archive_append_skips_a_later_resend_with_a_smaller_line_id(spark, tmp_path):
+    import pandas as pd
+    # made-up deliveries: the second repeats the first one's line and adds one of its own
+    spark.createDataFrame([], "user_id long, movie_id long, rating double, ts long").write.parquet(str(tmp_path / "ratings.parquet"))
+    lines, out = [(9, 1, "1::2::4::5")], str(tmp_path / "archive")
+    for more, expected in (([], {9}), ([(3, 2, "1::2::4::5\r"), (4, 2, "1::3::4::5")], {9, 4}), ([], {9, 4})):
+        lines += more
+        pd.DataFrame({"line_id": [x[0] for x in lines], "drop_id": pd.array([x[1] for x in lines], dtype="int32"),
+                      "arrived_at": pd.Timestamp("2005-01-03", tz="UTC"), "value": [x[2] for x in lines]}) \
+            .to_parquet(tmp_path / "rating_lines.parquet", index=False)
+        rows = deliveries.ratings_archive_append(spark, str(tmp_path), out_dir=out).collect()
+        assert {r.line_id for r in rows} == expected and len(rows) == len(expected)
+
+
 def test_catalogue_merge_prefers_delivery(spark, folder):
     merged = {r.movie_id: r.source for r in deliveries.movies_catalogue_merge(spark, folder).collect()}
     assert set(merged) == {1, 2, 3, 4, 5, 6, 7, 10} and set(merged.values()) == {"delivery"}

@@ -26,3 +26,12 @@ def test_late_lines_are_judged_by_delivery_not_by_file(spark, tmp_path):
             land(folder, f"{i}", lines)
             counts = S.hourly_counts_with_watermark(S.read_rating_deliveries(spark, str(folder)), str(tmp_path / f"{name}-out"))
         assert sum(r["n_lines"] for r in counts.collect()) == 3, name
+
+
+def test_first_arrival_goes_by_delivery_not_by_line_id(spark, tmp_path):
+    # delivery 2 repeats the rating of delivery 1 under a smaller line id, in one batch and in two
+    for name, files in {"one": [[(90, 1, 20), (95, 1, 20), (5, 2, 20)]], "two": [[(90, 1, 20), (95, 1, 20)], [(5, 2, 20)]]}.items():
+        for i, lines in enumerate(files):
+            land(tmp_path / name, f"{i}", lines)
+            kept = S.dedup_first_arrivals(S.read_rating_deliveries(spark, str(tmp_path / name)), str(tmp_path / f"{name}-out"))
+        assert [(r.line_id, r.drop_id) for r in kept.collect()] == [(90, 1)], name
