@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cinerank.session import checkpoint_root
 
 
-def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:
+def connected_components(edges: DataFrame, a: str, b: str, links_per_task: int = 1_000_000) -> DataFrame:
     """``(node, component)`` for every node with an edge to another; the label is the component's smallest node.
 
     Each round replaces edges by edges to smaller nodes: first every node links its
@@ -18,19 +18,22 @@ def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:
     checkpointed every round. Edges with a null end are left out.
     """
     checkpoint_root(edges.sparkSession)
-    links = edges.select(F.col(a).alias("u"), F.col(b).alias("v")).where("u != v").distinct().checkpoint()
-    before = None
+    links = edges.select(F.col(a).alias("u"), F.col(b).alias("v")).where("u != v").checkpoint()
+    n_links, before = links.count(), None
     while True:
+        # Rounds are many and small: a task for every million links, not for every shuffle partition.
+        tasks = 1 + n_links // links_per_task
+        links = links.coalesce(tasks)
         both = links.unionAll(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        smallest = both.groupBy("u").agg(F.min("v").alias("m")).withColumn("m", F.least("u", "m"))
-        larger = both.where("v > u").join(smallest, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
-        smallest = larger.groupBy("u").agg(F.min("v").alias("m"))
+        smallest = both.groupBy("u").agg(F.min("v").alias("m")).withColumn("m", F.least("u", "m")).coalesce(tasks)
+        larger = both.where("v > u").join(smallest, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).coalesce(tasks).distinct().coalesce(tasks)
+        smallest = larger.groupBy("u").agg(F.min("v").alias("m")).coalesce(tasks)
         links = larger.join(smallest, "u").select("v", "m").where("v != m").unionAll(smallest.select("u", "m")) \
-            .toDF("u", "v").distinct().checkpoint()
+            .toDF("u", "v").coalesce(tasks).distinct().coalesce(tasks).checkpoint()
         now = links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("u", "v"))).first()
         if now == before:
             return links.toDF("node", "component")
-        before = now
+        n_links, before = now[0], now
 
 
 def bipartite_components(edges: DataFrame, left: str, right: str) -> tuple[DataFrame, DataFrame]:
