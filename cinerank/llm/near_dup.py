@@ -127,6 +127,12 @@ def _texts_of(documents: DataFrame, keys: DataFrame, max_broadcast_keys: int = 4
     return documents.select(text_key(), text_or_empty().alias("text")).join(keys, "text_key", "left_semi").dropDuplicates(["text_key"])
 
 
+def _stored(rows: DataFrame, rows_per_task: int = 20_000) -> DataFrame:
+    """The rows from a checkpoint, in as many partitions as they need; later shuffles of few rows then write few files."""
+    rows = rows.checkpoint()
+    return rows.coalesce(1 + rows.count() // rows_per_task)
+
+
 def _verified(pairs: DataFrame, documents: DataFrame, least: float) -> DataFrame:
     """Those pairs (a, b) of text keys whose texts are similar enough."""
     texts = _texts_of(documents, pairs.select(F.explode(F.array("a", "b")).alias("text_key")))
@@ -170,13 +176,14 @@ def near_duplicate_classes(documents: DataFrame, least: float = 0.8, sketches: i
     members = distinct.select("text_key", F.slice("sketch", sketches + 1, 4).alias("bits"),
                               F.explode(F.slice("sketch", 1, sketches)).alias("bucket"))
     buckets = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
-    members = members.join(buckets, "bucket").checkpoint()
+    members = _stored(members.join(buckets, "bucket"))
 
     # First the text with the most company leads: in a group of edited copies, that is mostly their origin.
     company = members.groupBy("text_key").agg(F.sum("size").alias("company"))
     compared = _pairs(members.withColumn("group", F.col("text_key")),
-                      members.join(company, "text_key").withColumn("group", F.col("text_key")), F.desc("company"), 1, least).checkpoint()
-    links = _verified(compared, documents, least).checkpoint()
+                      members.join(company, "text_key").withColumn("group", F.col("text_key")), F.desc("company"), 1, least)
+    compared = _stored(compared)
+    links = _stored(_verified(compared, documents, least))
     # Then 16 others for those texts that are not in their group yet, and at last all pairs of groups that are left.
     finer = None
     for leaders in (16, None):
@@ -184,7 +191,7 @@ def near_duplicate_classes(documents: DataFrame, least: float = 0.8, sketches: i
         grouped = members.join(groups, F.col("text_key") == F.col("node"), "left") \
             .select("bucket", "text_key", F.coalesce("component", "text_key").alias("group"))
         mixed = grouped.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high").select("bucket")
-        grouped = grouped.join(mixed, "bucket")
+        grouped = _stored(grouped.join(mixed, "bucket"))
         if finer is None:
             # Many texts may be only just too different; finer signatures tell most of those pairs.
             # Groups only grow, so the second pass needs no texts that the first has not.
@@ -192,8 +199,9 @@ def near_duplicate_classes(documents: DataFrame, least: float = 0.8, sketches: i
                 "text_key", F.slice("finer", 1, sketches).alias("buckets"), F.slice("finer", sketches + 1, 8).alias("bits"),
                 F.slice("finer", sketches + 9, 8).alias("slots"), F.element_at("finer", -1).alias("n_runs")).checkpoint()
         grouped = grouped.join(finer, "text_key")
-        new = _pairs(grouped, grouped, F.xxhash64("text_key"), leaders, least).join(compared, ["a", "b"], "left_anti").checkpoint()
-        links = links.unionByName(_verified(new, documents, least)).checkpoint()
+        new = _pairs(grouped, grouped, F.xxhash64("text_key"), leaders, least).join(compared, ["a", "b"], "left_anti")
+        new = _stored(new)
+        links = _stored(links.unionByName(_verified(new, documents, least)))
         compared = compared.unionByName(new)
     groups = connected_components(links, "a", "b")
     classes = distinct.join(groups, F.col("text_key") == F.col("node"), "left") \
