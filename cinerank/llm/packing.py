@@ -12,14 +12,17 @@ import re
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import islice
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from cinerank.llm.bpe import read_ranks
 from cinerank.llm.text import text_or_empty
 
 _CACHED_WORDS = 300_000
@@ -108,32 +111,49 @@ def lay_out(lengths: list[int], capacity: int, slack: int) -> list[list[tuple[in
 
 
 # A full stop or comma between a letter and white space is a token of its own.
-_STOP = re.compile(r"(?<=[^\W\d_])([.,])(?=[ \n]|$)")
+_STOP = re.compile(r"[.,](?<=[^\W\d_][.,])(?=[ \n]|$)")
 
 
 def _words(text: str) -> list[str]:
     """Pieces of the text that can be tokenised one by one; as few different ones as possible."""
     if "Σ" not in text and "<|" not in text:  # a sigma's lower case depends on its place; special tokens on their case
         text = text.lower()
-    return _STOP.sub(r" \1", text).replace("\n", " ").split(" ")
+    return _STOP.sub(r" \g<0>", text).replace("\n", " ").split(" ")
 
 
 class CachedTokenizer:
     """Token ids as little-endian 32-bit bytes, remembering the ids of words seen before.
 
-    Needs a tokenizer that ignores case, drops spaces and line breaks, and has no tokens
-    across them or across a letter and a full stop or comma.
+    Needs a tokenizer that ignores case, drops spaces and line breaks, marks the end of a
+    word in its tokens, and has no tokens across spaces or across a letter and a full stop
+    or comma.
     """
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         self.tokenizer, self.ids = Tokenizer.from_file(path), {"": b""}
+        # Words of letters only are most of the new ones; a control character stands for the mark at their end.
+        ranks, _ = read_ranks(path, word_end=b"\x01")
+        self.letters = tiktoken.Encoding(path, pat_str="[^\x01]+\x01", mergeable_ranks=ranks, special_tokens={})
+        self.ends = np.zeros(max(ranks.values()) + 1, bool)
+        self.ends[[id_ for token, id_ in ranks.items() if len(token) > 1 and token.endswith(b"\x01")]] = True
+
+    def _add_plain(self, words: list[str]) -> None:
+        """Remember lower-case words of letters, all encoded as one text and cut again at the ends of words."""
+        found = self.letters.encode_to_numpy("".join(word + "\x01" for word in words)).astype("<u4")
+        ends, data, start = np.flatnonzero(self.ends[found]) + 1, found.tobytes(), 0
+        for word, end in zip(words, (4 * ends).tolist(), strict=True):
+            self.ids[word] = data[start:end]
+            start = end
 
     def encode(self, texts: list[str]) -> list[bytes]:
         split = [_words(text) for text in texts]
         if len(self.ids) > _CACHED_WORDS:  # keep the older half: frequent words come early
             self.ids = dict(islice(self.ids.items(), _CACHED_WORDS // 2))
-        new = list(set().union(*split) - self.ids.keys())
+        new = set().union(*split) - self.ids.keys()
+        plain = [word for word in new if word.isalpha() and word.islower() and is_normalized("NFC", word)]
+        self._add_plain(plain)
+        new = list(new.difference(plain))
         for at in range(0, len(new), 10_000):
             part = new[at:at + 10_000]
             for word, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
