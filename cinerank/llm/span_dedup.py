@@ -1,6 +1,6 @@
 """Removes passages of several sentences that occurred before, in the same or another document.
 
-From each sentence on, and up to each sentence, the shortest run of consecutive
+From each sentence on, and up to each sentence, the shortest run of at least two consecutive
 sentences with enough words is hashed: together these runs cover any repeated passage
 of that length to its first and last sentence. Runs are joined over all documents; the
 first occurrence stays, and the sentences of all others go.
@@ -31,7 +31,7 @@ def sentences(text: str) -> list[str]:
 
 
 def runs(text: str, min_words: int) -> set[tuple[int, int, int]]:
-    """(hash, first sentence, sentence behind the last) of each shortest run with ``min_words`` words.
+    """(hash, first sentence, sentence behind the last) of each shortest run of two or more sentences with ``min_words`` words.
 
     Case and white space do not matter. Sentences without words never start or end a run.
     """
@@ -40,8 +40,8 @@ def runs(text: str, min_words: int) -> set[tuple[int, int, int]]:
     hashes = np.array([xxhash.xxh3_64_intdigest(" ".join(parts[i])) for i in worded], dtype="uint64")
     behind = np.cumsum([0, *(len(parts[i]) for i in worded)])
     starts, ends = np.arange(len(worded)), np.arange(1, len(worded) + 1)
-    found = {*zip(starts.tolist(), np.searchsorted(behind, behind[:-1] + min_words).tolist()),
-             *zip((np.searchsorted(behind, behind[1:] - min_words, side="right") - 1).tolist(), ends.tolist())}
+    found = {*zip(starts.tolist(), np.maximum(np.searchsorted(behind, behind[:-1] + min_words), starts + 2).tolist()),
+             *zip(np.minimum(np.searchsorted(behind, behind[1:] - min_words, side="right") - 1, ends - 2).tolist(), ends.tolist())}
     return {(xxhash.xxh3_64_intdigest(hashes[a:b].tobytes()) - (1 << 63), worded[a], worded[b - 1] + 1)
             for a, b in found if a >= 0 and b <= len(worded)}
 
