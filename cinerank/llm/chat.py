@@ -30,7 +30,8 @@ class Layout:
     (``role`` and ``text`` name its fields). ``fields``: instead, pairs of role and
     field path, each field being one turn; fields with the same role in a row are
     joined by an empty line, and empty ones are left out. ``copies``: paths of fields
-    that only repeat what the turns say.
+    that only repeat what the turns say. ``system``: path of a field beside the list that
+    opens the conversation as a system turn.
     """
     turns: str = ""
     role: str = ""
@@ -38,11 +39,12 @@ class Layout:
     fields: tuple[tuple[str, str], ...] = ()
     roles: dict[str, str] = field(default_factory=dict)
     copies: tuple[str, ...] = ()
+    system: tuple[str, ...] = ()
 
     def paths(self) -> list[str]:
         if self.fields:
             return [*(path for _, path in self.fields), *self.copies]
-        return [*(f"{self.turns}[].{x}" if self.turns else x for x in (self.role, self.text)), *self.copies]
+        return [*(f"{self.turns}[].{x}" if self.turns else x for x in (self.role, self.text)), *self.copies, *self.system]
 
 
 LAYOUTS = (
@@ -58,6 +60,12 @@ LAYOUTS = (
     Layout(fields=(("user", "instruction"), ("user", "input"), ("assistant", "output")), copies=("text",)),
     Layout(fields=(("system", "system"), ("user", "prompt"), ("assistant", "response"))),
     Layout(fields=(("user", "data.question"), ("assistant", "data.answer"))),
+    Layout(fields=(("user", "question"), ("assistant", "answer"))),
+    Layout(fields=(("system", "system"), ("user", "instruction"), ("assistant", "output"))),
+    Layout(fields=(("system", "system"), ("user", "instruction"), ("user", "input"), ("assistant", "output"))),
+    Layout(turns="messages", role="role", text="content", system=("system",)),
+    Layout(turns="messages", role="role", text="content[].text", copies=("messages[].content[].type",)),
+    Layout(fields=(("user", "prompt[].content"), ("assistant", "completion[].content")), copies=("prompt[].role", "completion[].role")),
 )
 
 
@@ -75,28 +83,38 @@ def field_paths(value: object, path: str = "") -> set[str]:
     return {path}
 
 
-def _at(record: dict, path: str) -> object:
-    for name in path.split("."):
-        record = record[name]
+def _at(record: object, path: str) -> object:
+    """The value at a path, up to the first list on it; None where the record lacks a part of it."""
+    for name in path.split("[]")[0].split("."):
+        record = record.get(name) if isinstance(record, dict) else None
     return record
 
 
 def _text(value: object) -> str | None:
+    """A field as text. Of a list of parts or turns, the texts of its members are joined by line breaks."""
+    if isinstance(value, list) and value and all(isinstance(x, dict) and isinstance(x.get("text", x.get("content")), str) for x in value):
+        return "\n".join(x.get("text", x.get("content")) for x in value)
     return value if value is None or isinstance(value, str) else json.dumps(value, ensure_ascii=False)
 
 
-def to_turns(record: str | None, layouts: dict[str, Layout], known: set[str]) -> list[tuple] | None:
+def to_turns(record: str | None, layouts: dict[str, Layout | None], known: set[str]) -> list[tuple] | None:
     """(role, text) turns of one JSON record, or None if it is no record of a known layout."""
     try:
         parsed = json.loads(record or "")
     except ValueError:
         return None
-    layout = layouts.get(fingerprint([p for p in field_paths(parsed) if p in known]))
+    paths = {path for path in field_paths(parsed) if path in known}
+    key = fingerprint(list(paths))
+    if key not in layouts:  # a record with further fields has the layout that explains most of them
+        layouts[key] = max((x for x in layouts.values() if x and paths.issuperset(x.paths())), key=lambda x: len(x.paths()), default=None)
+    layout = layouts[key]
     if layout is None:
         return None
     if not layout.fields:
-        return [(layout.roles.get(t[layout.role], t[layout.role]), _text(t[layout.text]))
-                for t in (_at(parsed, layout.turns) if layout.turns else [parsed])]
+        said = _at(parsed, layout.turns) if layout.turns else [parsed]
+        lead = [("system", text) for path in layout.system if (text := _text(_at(parsed, path)))]
+        roles = [_text(_at(turn, layout.role)) for turn in said]
+        return lead + [(layout.roles.get(role, role), _text(_at(turn, layout.text))) for role, turn in zip(roles, said)]
     turns: list[tuple] = []
     for role, path in layout.fields:
         if text := _text(_at(parsed, path)):
@@ -109,8 +127,8 @@ def to_turns(record: str | None, layouts: dict[str, Layout], known: set[str]) ->
 def canonical_turns(records: DataFrame, record: str = "record", layouts: tuple[Layout, ...] = LAYOUTS) -> DataFrame:
     """Add ``turns``, the (role, text) turns of the JSON text in column ``record``.
 
-    Fields that no layout mentions are ignored. ``turns`` is null for null or broken
-    JSON and for unknown layouts.
+    Further fields are ignored, and a turn that lacks its role or text gets null there.
+    ``turns`` is null for null or broken JSON and for unknown layouts.
     """
     by_print = {fingerprint(layout.paths()): layout for layout in layouts}
     known = {path for layout in layouts for path in layout.paths()}
