@@ -89,12 +89,13 @@ def upper_limit(rejected: int, total: int, error: float) -> float:
     """
     if rejected >= total:
         return 1.0
-    choose = [math.lgamma(total + 1) - math.lgamma(k + 1) - math.lgamma(total - k + 1) for k in range(rejected + 1)]
+    # Shares from rejected / total on make the last terms of the sum the largest; those further down are below double precision.
+    seen = np.arange(max(0, rejected - 1000 - int(60 * rejected ** 0.5)), rejected + 1)
+    choose = np.array([math.lgamma(total + 1) - math.lgamma(k + 1) - math.lgamma(total - k + 1) for k in seen.tolist()])
     low, high = rejected / total, 1.0
     for _ in range(50):
         share = (low + high) / 2
-        tail = sum(math.exp(c + k * math.log(share) + (total - k) * math.log1p(-share)) for k, c in enumerate(choose)) \
-            if 0 < share < 1 else 0.0
+        tail = np.exp(choose + seen * math.log(share) + (total - seen) * math.log1p(-share)).sum() if 0 < share < 1 else 0.0
         low, high = (share, high) if tail > error else (low, share)
     return high
 

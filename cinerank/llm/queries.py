@@ -40,7 +40,8 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     measured = quality.measure(_table(spark, data_dir, "documents").select("doc_id", "lang", "text")) \
         .drop("text").checkpoint()
     cutoffs = quality.choose_cutoffs(measured, _table(spark, data_dir, "labels").select("doc_id", "quality"))
-    return quality.judge(measured, cutoffs)
+    return quality.judge(measured, cutoffs).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "lang")
 
 
 def conversation_formats(turns: DataFrame) -> DataFrame:
@@ -48,7 +49,8 @@ def conversation_formats(turns: DataFrame) -> DataFrame:
     records = turns.select("conv_id", "turn", F.to_json(F.struct("role", "text"), {"ignoreNullFields": "false"}).alias("record"))
     said = chat.canonical_turns(records).select("conv_id", "turn", F.posexplode("turns").alias("part", "said")) \
         .select("conv_id", "turn", "part", "said.role", "said.text")
-    return chat.conversation_digests(chat.format_turns(said), "conv_id", ["turn", "part"])
+    # Turns with equal numbers are ordered by role and text, whatever the order of the rows.
+    return chat.conversation_digests(chat.format_turns(said), "conv_id", ["turn", "part", "role", "text"])
 
 
 def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +75,9 @@ def learned_lexicon(spark: SparkSession, documents: DataFrame, labels: DataFrame
     checkpoint_root(spark)
     chosen = labels.where(F.col("toxic").isNotNull() & ~_held_out(F.col("doc_id"))).groupBy("doc_id").agg(F.max("toxic").alias("toxic")) \
         .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
-    examples = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic")
+    # One row for each chosen id, so repeated ids never exceed the bound.
+    examples = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "toxic") \
+        .agg(F.min_by("text", F.xxhash64("text")).alias("text")).select("text", "toxic")
     return toxicity.learn_lexicon(examples.repartition(spark.sparkContext.defaultParallelism).checkpoint())
 
 

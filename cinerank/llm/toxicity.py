@@ -15,9 +15,11 @@ import math
 import re
 import unicodedata
 import zlib
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import ahocorasick
 import numpy as np
@@ -79,7 +81,15 @@ def hits(folded: str, automaton: ahocorasick.Automaton) -> list[tuple[int, float
             excused.append((end - length, end))
         else:
             terms[end - length + 1] = (end, weight)
-    return [(at, weight) for at, (end, weight) in terms.items() if not any(a < at and end <= b for a, b in excused)]
+    # Phrases come in the order of their ends: the first one that ends behind a term is compared by the smallest start from there on.
+    starts = list(accumulate((a for a, _ in reversed(excused)), min))[::-1]
+    ends = [b for _, b in excused]
+    kept = []
+    for at, (end, weight) in terms.items():
+        i = bisect_left(ends, end)
+        if i == len(ends) or starts[i] >= at:
+            kept.append((at, weight))
+    return kept
 
 
 def features(text: str, automaton: ahocorasick.Automaton) -> tuple[float, float]:
@@ -105,8 +115,9 @@ def _count(examples: DataFrame, terms_of: Callable[[str], dict[str, str]]) -> Da
                 counts[not toxic].update(terms.keys())
                 for term, word in terms.items():
                     beside[term] |= 1 << zlib.crc32(word.encode()) % 63
-            yield pd.DataFrame({"term": list(beside), "toxic": [counts[0][x] for x in beside],
-                                "clean": [counts[1][x] for x in beside], "beside": list(beside.values())})
+            if beside:  # an empty column of text has no form that Arrow takes
+                yield pd.DataFrame({"term": list(beside), "toxic": [counts[0][x] for x in beside],
+                                    "clean": [counts[1][x] for x in beside], "beside": list(beside.values())})
     return examples.mapInPandas(count, "term string, toxic long, clean long, beside long").groupBy("term") \
         .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"), F.bit_count(F.bit_or("beside")).alias("beside")) \
         .where((F.col("beside") >= 3) & ((F.col("beside") >= 45) | (3 * F.col("beside") >= F.col("toxic") + F.col("clean"))))

@@ -7,6 +7,7 @@ import hashlib
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter, defaultdict
 
@@ -50,6 +51,13 @@ def test_repeated_passage_stays_once(spark):
     assert got[5] == passage + prose(3, 40) and got[7] == prose(2, 50) + ".\n" and got[9] == prose(4, 80)
 
 
+def test_runs_have_two_sentences_and_cover_repeated_passages(spark):
+    long_one, pair = prose(1, 30).replace(".", "").replace("\n", "") + ".\n", "Some words come here.\n" + prose(2, 30).replace(".", "").replace("\n", "") + ".\n"
+    rows = [(1, "One start.\n" + long_one + "One end.\n"), (2, "Another start.\n" + long_one + "Another end.\n"), (3, "x.\n" + pair), (4, pair + "y.\n")]
+    got = {r.doc_id: r.kept_text for r in span_dedup.drop_repeated_spans(frame(spark, rows)).collect()}
+    assert got == {1: rows[0][1], 2: rows[1][1], 3: rows[2][1], 4: "y.\n"}
+
+
 def test_near_copies_share_a_class(spark):
     base = prose(5, 300).split(" ")
     edited = base[:100] + ["changed"] + base[101:]
@@ -164,6 +172,14 @@ def test_upper_limit_is_the_exact_binomial_bound():
     assert quality.upper_limit(3, 3, 0.05) == 1.0 and quality.upper_limit(5, 100, 0.05) > 0.05
 
 
+def test_large_inputs_take_no_time_per_pair():
+    began = time.monotonic()
+    assert 0.01 < quality.upper_limit(100_000, 10_000_000, 0.05) < 0.0101
+    lexicon = toxicity.Lexicon({"wretch": 5.0}, ("poor wretch", "wretch of")).automaton()
+    text = toxicity.fold("a wretch is a poor wretch, wretch of old " * 25_000)  # 1 MB
+    assert len(toxicity.hits(text, lexicon)) == 25_000 and time.monotonic() - began < 15
+
+
 def test_cutoffs_follow_the_labels(spark):
     rows = [(i, prose(i, 60) + (" ### $$$ %%%" * 20 if i % 10 == 0 else "")) for i in range(1500)]
     docs = frame(spark, rows).withColumn("lang", F.lit("en"))

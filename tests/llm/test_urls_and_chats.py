@@ -1,5 +1,6 @@
 """Url rules against brute force, and chat records of made-up layouts read back from the training format."""
 
+import hashlib
 import json
 import random
 
@@ -62,3 +63,32 @@ def test_rows_of_a_conversation_are_one_text(spark):
     rows = [(1, 1, "assistant", "b"), (1, 0, "user", "a"), (None, 0, "user", None), (2, 0, "assistant", "c"), (1, 2, "assistant", "d")]
     got = {r.conv_id: (r.n_turns, r.loss_chars) for r in conversation_formats(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()}
     assert got == {1: (3, 2), None: (1, 0), 2: (1, 1)}
+
+
+def test_more_layouts_and_missing_fields(spark):
+    # made-up records
+    hi = [("user", "hi"), ("assistant", "ho")]
+    parts = [{"role": "user", "content": [{"type": "text", "text": "hi"}]}, {"role": "assistant", "content": [{"type": "text", "text": "ho"}]}]
+    turns = [{"role": "user", "content": "hi"}, {"role": "assistant", "content": "ho"}]
+    cases = [({"messages": [{"role": "user", "content": "hi"}, {"role": "assistant"}]}, [("user", "hi"), ("assistant", None)]),
+             ({"system": "be kind", "instruction": "hi", "output": "ho"}, [("system", "be kind"), *hi]), ({"question": "hi", "answer": "ho"}, hi),
+             ({"system": "be kind", "messages": turns}, [("system", "be kind"), *hi]), ({"messages": parts}, hi),
+             ({"prompt": turns[:1], "completion": turns[1:]}, hi), ({"messages": turns, "question": "hi", "text": "x"}, hi), ({"messages": []}, None)]
+    rows = spark.createDataFrame([(i, json.dumps(record)) for i, (record, _) in enumerate(cases)], "id int, record string")
+    got = {r.id: r.turns and [tuple(t) for t in r.turns] for r in chat.canonical_turns(rows).collect()}
+    assert got == {i: expected for i, (_, expected) in enumerate(cases)}
+
+
+def test_digests_equal_plain_hashes_in_any_order_of_rows(spark):
+    draw, turns = random.Random(6), []
+    for conv in range(30):  # with repeated turn numbers
+        turns += [(conv, draw.randint(0, 4), draw.choice(["user", "assistant"]), draw.choice(["a", "b</s>", "", None, "é\\"])) for _ in range(7)]
+    expected = {}
+    for conv in range(30):
+        said = [(role, text or "") for _, _, role, text in sorted((t for t in turns if t[0] == conv), key=lambda t: (t[1], t[2], t[3] or ""))]
+        learned = "".join(text for role, text in said if role == "assistant")
+        expected[conv] = (7, hashlib.sha256("".join(f"{r}\n{t}\n" for r, t in said).encode()).hexdigest(), len(learned), hashlib.sha256(learned.encode()).hexdigest())
+    for _ in range(2):
+        draw.shuffle(turns)
+        rows = conversation_formats(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")).collect()
+        assert {r.conv_id: tuple(r)[1:5] for r in rows} == expected
