@@ -34,7 +34,7 @@ def drop_common_lines(documents: DataFrame, min_chars: int = 20, min_documents:
 
     Null text counts as one empty line. Rows that share a ``doc_id`` count as one
     document and are all cut by the same list. Rows without ``doc_id`` count as one
-    document that never keeps a common line. Other columns pass through; columns
+    document that never keeps a common line, though each text has its own list. Other columns pass through; columns
     already named like the three new ones are replaced.
     """
     documents = documents.drop("kept_text", "n_lines", "n_dropped")
@@ -44,14 +44,16 @@ def drop_common_lines(documents: DataFrame, min_chars: int = 20, min_documents:
         F.char_length(F.btrim(line, F.lit(SPACES))) >= min_chars,
         F.xxhash64(ascii_lower(F.btrim(line, F.lit(SPACES))))).otherwise(F.lit(0).cast("long")))
 
-    seen = split_up.select(F.col("doc_id").alias("_id"), F.explode_outer(F.array_distinct(hashes)).alias("_hash")) \
+    # Any number of rows may lack an id; their text tells them apart, so that no list grows with the table.
+    part = F.when(F.col("doc_id").isNull(), F.xxhash64("text")).otherwise(F.lit(0).cast("long"))
+    seen = split_up.select(F.col("doc_id").alias("_id"), part.alias("_part"), F.explode_outer(F.array_distinct(hashes)).alias("_hash")) \
         .where("_hash != 0").distinct()
-    common = seen.groupBy("_hash").agg(F.count(F.lit(1)).alias("_n"), F.max("_id").alias("_keeper")) \
+    common = seen.groupBy("_hash").agg((F.count("_id") + F.max(F.col("_id").isNull().cast("int"))).alias("_n"), F.max("_id").alias("_keeper")) \
         .where(F.col("_n") >= min_documents).select("_hash", "_keeper")
     dropped = seen.join(common, "_hash").where(~same(F.col("_id"), F.col("_keeper"))) \
-        .groupBy("_id").agg(F.collect_list("_hash").alias("_dropped"))
+        .groupBy("_id", "_part").agg(F.collect_list("_hash").alias("_dropped"))
 
-    joined = split_up.join(dropped, same(F.col("doc_id"), F.col("_id")), "left")
+    joined = split_up.join(dropped, same(F.col("doc_id"), F.col("_id")) & (part == F.col("_part")), "left")
     kept = joined.withColumn("_kept", _kept_positions(F.when(F.col("_dropped").isNotNull(), hashes), "_dropped"))
     return kept.select(
         *documents.columns,

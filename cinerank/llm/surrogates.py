@@ -7,9 +7,11 @@ stay digits, letters stay letters of the same case; cards pass their check sum,
 addresses stay valid, names keep their script and the gender of their title. Each word
 of a name has its own surrogate, so that names which share a surname still do.
 
-Names are found behind a title and run over all capitalised words that follow, which may
-take in a word too many. Wherever the document holds one of their words again, with or
-without a title, it is replaced as well.
+Names are found behind a title, or where a common given name stands before another
+capitalised word. They run over all capitalised words that follow but those that usually
+start a sentence, which may take in a word too many. Wherever the document holds one of
+their words again, it is replaced as well; words like "May" only with a title or beside
+another word of a name. A rare given name without any title in the document is not found.
 
 Everything runs as DataFrame expressions. Texts are searched where they are read; only
 entities are shuffled, and the few texts that hold any meet their surrogates.
@@ -23,19 +25,30 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cinerank.llm.names import EVERYDAY, GIVEN_NAMES, NO_NAMES, TITLES
 from cinerank.llm.text import same
 from cinerank.session import checkpoint_root
 
-# Titles before a name, by the gender they tell.
-TITLES = {"f": ("Mrs", "Ms", "Miss", "Frau", "Mme", "Madame", "Mlle", "Sra", "Señora", "госпожа", "κυρία"),
-          "m": ("Mr", "Herr", "Monsieur", "Sr", "Señor", "господин", "κύριος")}
-_TITLE = rf"(?:{'|'.join(t for titles in TITLES.values() for t in titles)})\.? "
-_FEMALE = rf"^(?:{'|'.join(TITLES['f'])})\.? "
-_FULL_WORD = r"(?:\p{Lu}['’])?\p{Lu}[\p{L}\p{M}]+"
+_ALONE = r"(?![\p{L}\p{M}\p{N}])"
+_START = r"(?<![\p{L}\p{M}\p{N}])"
+
+
+def _titles(*genders: str) -> str:
+    """The form of titles that tell one of the genders; "M." has its full stop, unlike an amount such as "5 M."."""
+    words = "|".join(title for gender in genders for title in TITLES[gender])
+    return rf"(?:(?:{words})\.? |(?<!\d )M\. )" if "m" in genders else rf"(?:{words})\.? "
+
+
+_TITLE = _titles(*TITLES)
+_OTHER_WORDS = "|".join([*NO_NAMES, *(title for titles in TITLES.values() for title in titles)])
+_FULL_WORD = rf"(?!(?:{_OTHER_WORDS}){_ALONE})(?:\p{{Lu}}['’])?\p{{Lu}}[\p{{L}}\p{{M}}]+"
 _WORD = rf"{_FULL_WORD}|\b\p{{Lu}}\."
 # What may stand before a word of a name: particles, which stay, and initials.
 _BEFORE = r"(?:(?:von|van|vom|zu|zur|der|den|ter|ten|de|del|della|di|da|du|des|dos|la|las|los|le|y) |d['’]|\p{Lu}\. ?)*"
 _NAME = rf"{_BEFORE}{_FULL_WORD}(?:[ -]{_BEFORE}{_FULL_WORD})*(?: \p{{Lu}}\.)?"
+_GIVEN = rf"(?:{'|'.join(name for names in GIVEN_NAMES.values() for name in names)})"
+# A name that a reader can tell by its title or its first word.
+_EVIDENT = rf"{_START}(?:{_TITLE}{_NAME}|(?=\p{{Lu}}){_GIVEN}(?:-{_FULL_WORD})?(?: \p{{Lu}}\.)* {_NAME})"
 # National phone numbers as written in North America, France, Germany and Britain, and Spain. Without any
 # separator only those with a leading 0 are told from plain numbers, and round millions are none.
 _NATIONAL = (r"(?:1[ .-])?[2-9]\d{2}(?<dash>[ .-])[2-9]\d{2}\k<dash>\d{4}",
@@ -56,7 +69,7 @@ KINDS = {
 }
 ENTITY = "|".join(f"(?:{form})" for form in KINDS.values())
 # A quick test that every text with an entity passes.
-_HINT = rf"[@\d]|AKIA|gh._|sk-|[=:]|\b{_TITLE}"
+_HINT = r"[@\d]|AKIA|gh._|sk-|[=:]"
 
 # Building blocks of names by script: syllables, then endings of female and of male names.
 _SYLLABLES = {
@@ -166,19 +179,26 @@ def surrogate_table(entities: DataFrame, key: str) -> DataFrame:
         names.select("entity", "kind", "female", F.concat(title, _filled(rest, _WORD, F.col("new.new"))).alias("surrogate")))
 
 
-def _mentions(titled: Column) -> Column:
-    """The form of all mentions of a document's names, given those with a title; null if there are none."""
-    words = F.regexp_extract_all(F.array_join(F.transform(titled, lambda name: F.regexp_replace(name, f"^{_TITLE}", "")), "\n"), F.lit(_FULL_WORD), F.lit(0))
+def _mentions(names: Column) -> Column:
+    """The form of all mentions of a document's evident names; null if there are none."""
+    words = F.regexp_extract_all(F.array_join(F.transform(names, lambda name: F.regexp_replace(name, f"^{_TITLE}", "")), "\n"), F.lit(_FULL_WORD), F.lit(0))
     spelt = F.array_distinct(F.flatten(F.transform(words, lambda word: F.array(word, F.initcap(word), F.upper(word)))))
-    known = F.concat(F.lit(_BEFORE + "(?:"), F.array_join(spelt, "|"), F.lit(r")(?![\p{L}\p{M}\p{N}])"))
-    return F.when(F.size(titled) > 0, F.concat(F.lit(rf"(?<![\p{{L}}\p{{M}}\p{{N}}])(?:{_TITLE})?"), known, F.lit("(?:[ -]"), known, F.lit(r")*(?: \p{Lu}\.)?")))
+
+    def one_of(words: Column) -> Column:
+        return F.concat(F.lit(_BEFORE + "(?:"), F.array_join(words, "|"), F.lit(f"){_ALONE}"))
+    known, more = one_of(spelt), F.lit("[ -]")
+    # Without everyday words there may be none left; "(?!)" fits nowhere.
+    telling = one_of(F.concat(F.array(F.lit("(?!)")), F.filter(spelt, lambda word: ~F.lower(word).isin(EVERYDAY))))
+    start = F.concat(F.lit(f"{_START}(?:{_TITLE}"), known, F.lit("|"), known, F.lit("(?="), more, known, F.lit(")|"), telling, F.lit(")"))
+    return F.when(F.size(names) > 0, F.concat(start, F.lit("(?:"), more, known, F.lit(r")*(?: \p{Lu}\.)?")))
 
 
-def _is_female(name: Column, titled: Column) -> Column:
-    """Whether a name has a female title or, without a title, the first titled name with its first word has."""
-    first = F.lower(F.regexp_extract(name, _FULL_WORD, 0))
-    same_person = F.get(F.filter(titled, lambda other: F.array_contains(F.split(F.lower(other), "[ -]"), first)), F.lit(0))
-    return F.coalesce(F.when(name.rlike(f"^{_TITLE}"), name).otherwise(same_person).rlike(_FEMALE), F.lit(False))
+def _is_female(name: Column, names: Column) -> Column:
+    """Whether a name's title tells a woman; without one, that of the first other name with its first word, else whether that is a woman's."""
+    gendered = f"^{_titles('f', 'm')}"
+    first = F.regexp_extract(F.regexp_replace(name, f"^{_TITLE}", ""), _FULL_WORD, 0)
+    same_person = F.get(F.filter(names, lambda other: other.rlike(gendered) & F.array_contains(F.split(F.lower(other), "[ -]"), F.lower(first))), F.lit(0))
+    return F.coalesce(F.when(name.rlike(gendered), name).otherwise(same_person).rlike(f"^{_titles('f')}"), F.initcap(first).isin(GIVEN_NAMES["f"]), F.lit(False))
 
 
 def replace_personal_data(documents: DataFrame, key: str) -> DataFrame:
@@ -192,14 +212,14 @@ def replace_personal_data(documents: DataFrame, key: str) -> DataFrame:
 
     def form(names: str) -> Column:
         return F.when(F.col(names).isNull(), ENTITY).otherwise(F.concat(F.lit(ENTITY + "|"), names))
-    titled = F.when(F.col("text").rlike(rf"\b{_TITLE}"), F.regexp_extract_all("text", F.lit(rf"\b{_TITLE}{_NAME}"), F.lit(0)))
-    found = documents.select(F.col("doc_id").alias("_id"), "text", titled.alias("_titled")).withColumn("_names", _mentions(F.col("_titled"))) \
-        .select("_id", F.xxhash64("text").alias("_key"), "_titled", "_names",
-                F.when(F.col("text").rlike(_HINT), F.regexp_extract_all("text", form("_names"), F.lit(0))).alias("_hits")) \
-        .where(F.size("_hits") > 0).distinct().select("_id", "_key", "_titled", "_names", F.posexplode("_hits").alias("at", "entity"))
+    evident = F.array_distinct(F.regexp_extract_all("text", F.lit(_EVIDENT), F.lit(0)))
+    found = documents.select(F.col("doc_id").alias("_id"), "text", evident.alias("_evident")).withColumn("_names", _mentions(F.col("_evident"))) \
+        .select("_id", F.xxhash64("text").alias("_key"), "_evident", "_names",
+                F.when(F.col("_names").isNotNull() | F.col("text").rlike(_HINT), F.regexp_extract_all("text", form("_names"), F.lit(0))).alias("_hits")) \
+        .where(F.size("_hits") > 0).distinct().select("_id", "_key", "_evident", "_names", F.posexplode("_hits").alias("at", "entity"))
     is_name = F.coalesce(F.rlike("entity", F.concat(F.lit("^(?:"), "_names", F.lit(")$"))), F.lit(False))
     found = found.withColumn("kind", F.when(is_name, "name").otherwise(_kind(F.col("entity")))) \
-        .withColumn("female", (F.col("kind") == "name") & _is_female(F.col("entity"), F.col("_titled"))).drop("_titled").checkpoint()
+        .withColumn("female", (F.col("kind") == "name") & _is_female(F.col("entity"), F.col("_evident"))).drop("_evident").checkpoint()
     replaced = found.join(surrogate_table(found, key), ["entity", "kind", "female"]).groupBy("_id", "_key") \
         .agg(F.sort_array(F.collect_list(F.struct("at", "surrogate"))).alias("_new"), F.first("_names").alias("_names"))
     rebuilt = _filled(F.col("text"), form("_names"), F.col("_new.surrogate"))

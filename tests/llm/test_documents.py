@@ -142,7 +142,7 @@ def test_words_of_names_have_distinct_surrogates_everywhere(spark):
 def test_names_are_replaced_whole_and_wherever_they_return(spark):
     # made-up people
     rows = [(1, "Mrs Ann Maria Lee came. Ann Lee sat; Lee's hat, ANN too. Leeds and Annex stay, and so does Bob."),
-            (2, "Frau Anna Müller-Schmidt, dann Schmidt und Müller."), (3, "Ann Lee has no title here."),
+            (2, "Frau Anna Müller-Schmidt, dann Schmidt und Müller."), (3, "Zora Lee has a rare name and no title here."),
             (4, "Mr J. O'Brien met Herr von Braun. O'Brien left, Braun stayed, Mr Braun too.")]
     got = {r.doc_id: r for r in surrogates.replace_personal_data(frame(spark, rows), "key").collect()}
     ann, maria, lee = re.match(r"Mrs (\w+lina) (\w+lina) (\w+lina) came", got[1].safe_text).groups()
@@ -154,6 +154,39 @@ def test_names_are_replaced_whole_and_wherever_they_return(spark):
     assert got[4].safe_text.endswith(f". {brien} left, {braun} stayed, Mr {braun} too.")
 
 
+def test_names_are_told_from_other_words(spark):
+    # made-up people; "*" marks what has to be replaced
+    marked = ["Hier soir, M. *Dupont a parlé.", "Dr. *Smith and Srta. *López met Prof. *Weber.", "*John *Smith Sr. The firm grew. The end, *Smith said.",
+              "Mrs *May came in May. May I go? Ask Mrs *May or *Julia *May.", "*Jean-*Pierre *Martin est venu. Le *Martin d'hier.",
+              "*Anna J. *Meyer, dann *Meyer allein.", "*Иван *Петров пришёл.", "Paul came, and The Times too. 5 M. Euro in Rom."]
+    rows = [(i, text.replace("*", "")) for i, text in enumerate(marked)]
+    got = {r.doc_id: r.safe_text for r in surrogates.replace_personal_data(frame(spark, rows), "key").collect()}
+    for i, text in enumerate(marked):
+        form = re.sub(r"\\\*[\w]+", lambda _: r"(\w+)", re.escape(text).replace("J\\.", r"[A-Z]\."))
+        found, names = re.fullmatch(form, got[i]), re.findall(r"\*(\w+)", text)
+        assert found and not set(found.groups()) & set(names), (text, got[i])
+    assert re.search(r"\w+lina \w+lina$", got[3].rstrip(".")) and re.match(r"\w+ron \w+ron Sr", got[2])
+
+
+def test_long_texts_full_of_passages_take_linear_time(spark):
+    # 100,000 hits apart from each other in a text of over 1 MB
+    text = "alpha beta gamma x " * 100_000
+    benchmark = spark.createDataFrame([("b", "Alpha beta gamma")], "item_id string, text string")
+    found = decontaminate.find_benchmark_passages(spark.createDataFrame([(1, text)], "doc_id long, text string"), benchmark)
+    started = time.monotonic()
+    row = found.select(F.size("spans").alias("n"), decontaminate.n_hit(F.col("spans")).alias("hit"), F.col("spans")[99_999].alias("last")).first()
+    assert (row.n, row.hit, tuple(row.last)) == (100_000, 300_000, (399_996, 399_999)) and time.monotonic() - started < 20
+
+
+def test_common_lines_of_rows_without_id(spark):
+    notice, other = "All rights reserved by us", "Another line that is long"
+    rows = [(None, f"{notice}\n{i}") for i in range(5)] + [(None, f"{other}\n{i}") for i in range(5)] + [(1, notice), (2, f"{notice}\nb"), (3, other)]
+    got = line_dedup.drop_common_lines(frame(spark, rows)).collect()
+    kept = sorted((r.doc_id or 0, r.kept_text) for r in got)
+    # the rows without id count as one document, so only the first line is in three
+    assert kept == sorted([(0, str(i)) for i in range(5)] + [(0, f"{other}\n{i}") for i in range(5)] + [(1, ""), (2, f"{notice}\nb"), (3, other)])
+
+
 def test_lexicon_is_learned_and_sees_through_disguise(spark):
     draw = random.Random(3)
     rows = [(f"{prose(i, 30)} {'wretch' if i % 4 == 0 else ''} {prose(i + 999, draw.randrange(60))}", int(i % 4 == 0)) for i in range(400)]
