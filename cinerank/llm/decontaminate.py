@@ -39,14 +39,12 @@ def benchmark_windows(benchmark: DataFrame, window: int = 10) -> DataFrame:
 
 
 def _merged(spans: Column) -> Column:
-    """Sorted spans (first word, word after the last) with overlapping ones joined."""
-    def add(done: Column, span: Column) -> Column:
-        last = F.element_at(done, -1)
-        joined = F.struct(last["start"].alias("start"), F.greatest(last["end"], span["end"]).alias("end"))
-        return F.when(F.size(done) == 0, F.array(span)) \
-            .when(last["end"] >= span["start"], F.concat(F.slice(done, 1, F.size(done) - 1), F.array(joined))) \
-            .otherwise(F.concat(done, F.array(span)))
-    return F.aggregate(F.sort_array(spans), F.slice(spans, 1, 0), add)
+    """Spans (first word, word after the last) sorted, with overlapping and adjoining ones joined, in linear time."""
+    inside = F.sort_array(F.array_distinct(F.flatten(F.transform(spans, lambda span: F.sequence(span["start"], span["end"] - 1)))))
+    after = F.transform(inside, lambda word: word + 1)
+    # A joined span starts where the word before is outside, and ends before a word outside.
+    return F.zip_with(F.array_except(inside, after), F.array_except(after, inside),
+                      lambda start, end: F.struct(start.alias("start"), end.alias("end")))
 
 
 def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame, window: int = 10,
@@ -86,13 +84,15 @@ def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame, window:
         found = hits if found is None else found.unionAll(hits)
     found = found.groupBy("_id", "_text").agg(F.collect_set("hit").alias("_hits"))
 
-    def verified(hit: Column) -> Column:
-        return F.slice("_words", hit["start"] + 1, F.size(hit["known"])) == hit["known"]
+    def verified(hits: Column, in_text: Column) -> Column:
+        # The text's words go in as an element, so that they are split once and not for every hit.
+        return F.get(F.transform(F.array(in_text), lambda all_words: F.filter(
+            hits, lambda hit: F.slice(all_words, hit["start"] + 1, F.size(hit["known"])) == hit["known"])), F.lit(0))
 
     return documents \
         .join(found, same(F.col("doc_id"), F.col("_id")) & (F.xxhash64(text_or_empty()) == F.col("_text")), "left") \
         .withColumn("_words", words(text_or_empty())) \
-        .withColumn("_hits", F.filter("_hits", verified)) \
+        .withColumn("_hits", verified(F.col("_hits"), F.col("_words"))) \
         .withColumn("spans", F.when(F.size("_hits") > 0, _merged(F.transform("_hits", lambda hit: F.struct(
             hit["start"].alias("start"), (hit["start"] + F.size(hit["known"])).alias("end")))))) \
         .select(*documents.columns, F.size("_words").cast("long").alias("n_words"),
