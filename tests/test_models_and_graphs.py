@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 import os
+import random
+from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pytest
 
+from cinerank.operators import cooccurrence
 from cinerank.operators.graph import bipartite_components
 from cinerank.plans import graphs, models
 from tests.conftest import duck
@@ -126,6 +130,27 @@ def test_co_occurrence_layouts_agree_with_sql(spark, root, items_per_block, user
     assert_same_rows(rows_of(neighbours), duck_rows(con, graphs.MOVIE_SIMILARITY_NEIGHBOURS_SQL))
 
 
+@pytest.mark.parametrize("users_per_chunk", [1000, 3])
+def test_values_of_zero_count_as_common(spark, users_per_chunk):
+    # item 1 has only zeros, items 2 and 3 agree, item 4 has too few users
+    values = {1: [0.0] * 5, 2: [0.0, 2.0, 2.0, 2.0, 2.0], 3: [0.0, 1.0, 1.0, 1.0, 1.0], 4: [5.0]}
+    entries = spark.createDataFrame([(u, i, v) for i, vs in values.items() for u, v in enumerate(vs)], "u long, i long, v double")
+    got = cooccurrence.cosine_neighbours(entries, "u", "i", "v", k=2, min_common=5, users_per_chunk=users_per_chunk).collect()
+    assert sorted((r.item, r.rank, r.neighbour, round(r.similarity, 9), r.n_common) for r in got) == [
+        (1, 1, 2, 0.0, 5), (1, 2, 3, 0.0, 5), (2, 1, 3, 1.0, 5), (2, 2, 1, 0.0, 5), (3, 1, 2, 1.0, 5), (3, 2, 1, 0.0, 5)]
+
+
+@pytest.mark.parametrize("k", [1, 5, 40, 10_000])
+def test_best_pairs_do_not_depend_on_the_bound(spark, k):
+    # a few frequent items and many rare ones, some of them always together
+    draw = random.Random(k)
+    owned = {(u, i) for u in range(120) for i in range(30) if draw.random() < 1 / (1 + i % 10)}
+    counts = Counter(pair for u in range(120) for pair in combinations(sorted(i for v, i in owned if v == u), 2))
+    want = sorted(((-n, a, b) for (a, b), n in counts.items()))[:k]
+    got = cooccurrence.top_co_occurring_pairs(spark.createDataFrame(sorted(owned), "u long, i long"), "u", "i", k, items_per_block=16)
+    assert [(-r.n_users, r.item_a, r.item_b) for r in got.collect()] == want
+
+
 def test_holdout_beats_the_global_mean(spark, root):
     from pyspark.sql import functions as F
     data_dir = os.path.join(root, "sf0.01")
