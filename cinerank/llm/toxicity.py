@@ -6,7 +6,8 @@ all terms and exception phrases in a single pass. The weights found, with and wi
 relation to the length of the text, give the score.
 
 The lexicon is learned from labelled texts. Terms are whole words or the beginnings
-that inflected words share.
+that inflected words share. A beginning that harmless words have by chance may still
+tell when a text holds several words with it; such stems count only then.
 """
 
 from __future__ import annotations
@@ -16,9 +17,9 @@ import re
 import unicodedata
 import zlib
 from bisect import bisect_left
-from collections import Counter
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from collections import Counter, defaultdict
+from collections.abc import Callable, Collection, Iterator
+from dataclasses import dataclass, field, replace
 from itertools import accumulate
 
 import ahocorasick
@@ -58,29 +59,37 @@ def fold(text: str) -> str:
 
 @dataclass(frozen=True)
 class Lexicon:
-    """Weighted terms (word beginnings), phrases in which they do not count, and the score's coefficients."""
+    """Weighted terms (word beginnings), phrases in which they do not count, the score's coefficients, and weighted
+    stems: beginnings that count where a text has at least two different words with them."""
     terms: dict[str, float]
     exceptions: tuple[str, ...] = ()
     coefficients: tuple[float, float, float] = (-3.0, 2.0, 1.0)
+    stems: dict[str, float] = field(default_factory=dict)
 
     def automaton(self) -> ahocorasick.Automaton:
         found = ahocorasick.Automaton()
-        for term, weight in self.terms.items():
-            found.add_word(" " + term, (len(term) + 1, weight))
-        for phrase in self.exceptions:
-            found.add_word(" " + phrase, (len(phrase) + 1, None))
+        for words, is_stem in ((self.stems, True), (self.terms, False), (dict.fromkeys(self.exceptions), False)):
+            for word, weight in words.items():
+                found.add_word(" " + word, (len(word) + 1, weight, is_stem))
         found.make_automaton()
         return found
 
 
 def hits(folded: str, automaton: ahocorasick.Automaton) -> list[tuple[int, float]]:
     """(position, weight) of each word that starts with a term, outside exception phrases; the longest term counts."""
-    terms, excused = {}, []
-    for end, (length, weight) in (automaton.iter(folded) if len(automaton) else ()):
+    terms, excused, stems = {}, [], defaultdict(list)
+    for end, (length, weight, is_stem) in (automaton.iter(folded) if len(automaton) else ()):
+        at = end - length + 1
         if weight is None:
-            excused.append((end - length, end))
+            excused.append((at - 1, end))
+        elif is_stem:
+            stems[folded[at:end + 1]].append((at, end, weight))
         else:
-            terms[end - length + 1] = (end, weight)
+            terms[at] = (end, weight)
+    for found in stems.values():
+        if len({folded[end + 1:end + 40].split(" ")[0] for _, end, _ in found}) > 1:
+            for at, end, weight in found:
+                terms.setdefault(at, (end, weight))
     # Phrases come in the order of their ends: the first one that ends behind a term is compared by the smallest start from there on.
     starts = list(accumulate((a for a, _ in reversed(excused)), min))[::-1]
     ends = [b for _, b in excused]
@@ -102,9 +111,9 @@ def features(text: str, automaton: ahocorasick.Automaton) -> tuple[float, float]
 def _count(examples: DataFrame, terms_of: Callable[[str], dict[str, str]]) -> DataFrame:
     """(term, toxic, clean): in how many toxic and clean texts each term occurs, copies aside.
 
-    ``terms_of`` gives a text's terms, each with a word beside it. Copied texts repeat a
-    term beside the same word, so a term that is found beside few different words for
-    its number of texts is left out. Those words are counted in 63 bits.
+    ``terms_of`` gives a text's terms, each with the words around it. Copied texts repeat a
+    term among the same words, so a term that is found in few different surroundings for
+    its number of texts is left out. Those are counted in 63 bits.
     """
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -124,9 +133,30 @@ def _count(examples: DataFrame, terms_of: Callable[[str], dict[str, str]]) -> Da
 
 
 def _beginnings(folded: str) -> dict[str, str]:
+    """Each beginning of a word with such a word and the one before; those of several different words once more, marked by a "+"."""
     words = folded.split()
-    return {word[:n]: before for before, word in zip(["", *words], words)
-            for n in range(_SHORTEST, min(len(word), _LONGEST) + 1)}
+    found: dict[str, str] = {}
+    shared: dict[str, str] = {}
+    for word, before in dict(zip(words, ["", *words])).items():
+        near = f"{before} {word}"
+        for n in range(_SHORTEST, min(len(word), _LONGEST) + 1):
+            term = word[:n]
+            if term in found:
+                shared[f"{term}+"] = near
+            else:
+                found[term] = near
+    return found | shared
+
+
+def _most_telling(evidence: dict[str, float], known: Collection[str] = ()) -> list[str]:
+    """Of nested beginnings the one with the most evidence, of equals the longest; none that starts with a known one."""
+    chosen: dict[str, None] = {}
+    for term in sorted(evidence, key=len):
+        if any(term[:n] in chosen or term[:n] in known for n in range(_SHORTEST, len(term) + 1)):
+            continue
+        longer = [x for x in evidence if len(x) > len(term) and x.startswith(term) and evidence[x] >= evidence[term] - 1e-9]
+        chosen[max(longer, key=len, default=term)] = None
+    return list(chosen)
 
 
 def learn_lexicon(examples: DataFrame, max_terms: int = 20_000) -> Lexicon:
@@ -147,19 +177,15 @@ def learn_lexicon(examples: DataFrame, max_terms: int = 20_000) -> Lexicon:
     # Evidence: log-likelihood of the term's toxic share against the overall one.
     here = (F.col("toxic") + F.lit(0.0)) / (F.col("toxic") + F.col("clean"))
     evidence = F.col("toxic") * F.log(here / share) + F.when(F.col("clean") > 0, F.col("clean") * F.log((1 - here) / (1 - share))).otherwise(0.0)
-    contexts = F.when(F.col("beside") < 45, F.least(F.lit(1.0), F.col("beside") / (F.col("toxic") + F.col("clean")))).otherwise(1.0)
+    # How many surroundings there are, from the share of the 63 bits that is set; nearly full, it tells of no copies.
+    surroundings = -63 * F.log(1 - F.col("beside") / 63)
+    contexts = F.when(F.col("beside") < 45, F.least(F.lit(1.0), surroundings / (F.col("toxic") + F.col("clean")))).otherwise(1.0)
     found = _count(examples, _beginnings).where((F.col("toxic") > 0) & (here / (1 - here + 1e-9) > 20 * share / (1 - share))) \
         .withColumn("evidence", evidence * contexts).where(F.col("evidence") > math.log(1e8)).orderBy(F.desc("evidence"), "term").limit(max_terms).collect()
-    by_term = {row["term"]: row for row in found}
-    terms: dict[str, float] = {}
-    for term in sorted(by_term, key=len):
-        if any(term[:n] in terms for n in range(_SHORTEST, len(term))):
-            continue
-        longer = [x for x in by_term if len(x) > len(term) and x.startswith(term)
-                  and by_term[x]["evidence"] >= by_term[term]["evidence"] - 1e-9]
-        term = max(longer, key=len, default=term)
-        row = by_term[term]
-        terms[term] = math.log((row["toxic"] + 0.5) / (toxic + 1)) - math.log((row["clean"] + 0.5) / (clean + 1))
+    weights = {row["term"]: math.log((row["toxic"] + 0.5) / (toxic + 1)) - math.log((row["clean"] + 0.5) / (clean + 1)) for row in found}
+    evident = {row["term"]: row["evidence"] for row in found}
+    terms = {term: weights[term] for term in _most_telling({x: e for x, e in evident.items() if not x.endswith("+")})}
+    stems = {stem: weights[f"{stem}+"] for stem in _most_telling({x[:-1]: e for x, e in evident.items() if x.endswith("+")}, terms)}
     plain = Lexicon(terms)
 
     def phrases(folded: str) -> dict[str, str]:
@@ -170,14 +196,14 @@ def learn_lexicon(examples: DataFrame, max_terms: int = 20_000) -> Lexicon:
         return near
 
     excused = _count(examples, phrases).where("toxic = 0").orderBy(F.desc("clean"), "term").limit(max_terms).collect()
-    lexicon = Lexicon(terms, tuple(row["term"] for row in excused))
+    lexicon = Lexicon(terms, tuple(row["term"] for row in excused), stems=stems)
 
     def measured(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = [features(text, cached_automaton(lexicon)) for text in batch["text"]]
             yield pd.DataFrame({"total": [x for x, _ in found], "dense": [y for _, y in found], "toxic": batch["toxic"]})
     points = examples.mapInPandas(measured, "total double, dense double, toxic int").toPandas()
-    return Lexicon(terms, lexicon.exceptions, _fit(points[["total", "dense"]].to_numpy(), points["toxic"].to_numpy()))
+    return replace(lexicon, coefficients=_fit(points[["total", "dense"]].to_numpy(), points["toxic"].to_numpy()))
 
 
 def _fit(values: np.ndarray, labels: np.ndarray, penalty: float = 0.01) -> tuple[float, float, float]:

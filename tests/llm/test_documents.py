@@ -199,6 +199,24 @@ def test_lexicon_is_learned_and_sees_through_disguise(spark):
     assert toxicity.hits(toxicity.fold("poor wretch"), excused) == [] and toxicity.hits(toxicity.fold("a wretch"), excused)
 
 
+def test_stems_count_only_where_several_words_share_them(spark):
+    """Toxic texts hold two words with a stem that every other clean text has once."""
+    endings = [a + b for a in "ba ke li mo nu".split() for b in "rt sp tz vl zz".split()]
+
+    def text(i: int) -> str:
+        draw = random.Random(i)
+        stems = [f"gromph{ending}" for ending in draw.sample(endings, 2 if i % 4 == 0 else i % 2)]
+        return " ".join(f"{prose(i + at, 12)} {word}" for at, word in enumerate(stems + [""]))
+    lexicon = toxicity.learn_lexicon(spark.createDataFrame([(text(i), int(i % 4 == 0)) for i in range(600)], "text string, toxic int"))
+    assert any("gromph".startswith(stem) or stem.startswith("gromph") for stem in lexicon.stems)
+    unseen = range(1000, 1080)
+    got = {r.doc_id: r.score for r in toxicity.score_toxicity(frame(spark, [(i, text(i)) for i in unseen]), lexicon).collect()}
+    assert all((got[i] >= 0.5) == (i % 4 == 0) for i in unseen)
+    found = toxicity.Lexicon({}, stems={"gromph": 2.0}).automaton()
+    assert toxicity.hits(toxicity.fold("gromphed gromphed"), found) == []
+    assert len(toxicity.hits(toxicity.fold("gromphed, gromphs"), found)) == 2
+
+
 def test_upper_limit_is_the_exact_binomial_bound():
     # with no rejection among n, the limit solves (1 - p)^n = error
     assert quality.upper_limit(0, 100, 0.05) == pytest.approx(1 - 0.05 ** 0.01, abs=1e-9)
