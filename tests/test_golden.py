@@ -162,6 +162,32 @@ def test_archive_append_skips_a_later_resend_with_a_smaller_line_id(spark, tmp_p
         assert {r.line_id for r in rows} == expected and len(rows) == len(expected)
 
 
+def test_archive_append_goes_on_in_order_after_a_stop(spark, tmp_path, monkeypatch):
+    import pandas as pd
+    # made-up deliveries: the third repeats a line of the first under a smaller id
+    spark.createDataFrame([(7, 7, 3.0, 1)], "user_id long, movie_id long, rating double, ts long").write.parquet(str(tmp_path / "ratings.parquet"))
+    lines, out = [(50, 1, "1::2::4::5"), (51, 1, "1::3::4::5"), (60, 2, "no rating"), (5, 3, "1::2::4::5"), (6, 3, "1::4::4::5")], str(tmp_path / "archive")
+    pd.DataFrame({"line_id": [x[0] for x in lines], "drop_id": pd.array([x[1] for x in lines], dtype="int32"),
+                  "arrived_at": pd.Timestamp("2005-01-03", tz="UTC"), "value": [x[2] for x in lines]}) \
+        .to_parquet(tmp_path / "rating_lines.parquet", index=False)
+    apply, seen = deliveries._apply_delivery, []
+
+    def stop_at_the_third(rows, drop, target, registry):
+        seen.append(drop)
+        if drop == 3:
+            raise RuntimeError("stopped")
+        apply(rows, drop, target, registry)
+    monkeypatch.setattr(deliveries, "_apply_delivery", stop_at_the_third)
+    with pytest.raises(RuntimeError, match="stopped"):
+        deliveries.ratings_archive_append(spark, str(tmp_path), out_dir=out)
+    assert seen == [-1, 1, 2, 3]
+    assert {r.line_id for r in spark.read.parquet(f"{out}/ratings").collect()} == {None, 51}
+    monkeypatch.setattr(deliveries, "_apply_delivery", apply)
+    for _ in range(2):
+        rows = deliveries.ratings_archive_append(spark, str(tmp_path), out_dir=out).collect()
+        assert sorted(r.line_id or 0 for r in rows) == [0, 5, 6, 51]
+
+
 def test_catalogue_merge_prefers_delivery(spark, folder):
     merged = {r.movie_id: r.source for r in deliveries.movies_catalogue_merge(spark, folder).collect()}
     assert set(merged) == {1, 2, 3, 4, 5, 6, 7, 10} and set(merged.values()) == {"delivery"}
