@@ -27,8 +27,8 @@ aggregate per delivery and stays exact when a batch is replayed.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from typing import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import pandas as pd
 from pyspark.errors import AnalysisException
@@ -54,6 +54,23 @@ def read_rating_deliveries(spark: SparkSession, landing_dir: str, files_per_trig
         .parquet(landing_dir)
 
 
+@contextmanager
+def one_state_task_per_core(spark: SparkSession) -> Iterator[None]:
+    """Streaming queries started inside keep their operator state in one part per core.
+
+    Every delivery opens, commits and writes files for every part of the state, however few
+    rows changed, so the session's number of shuffle partitions would set the time of a
+    small delivery. A restarted query keeps the number of its first run.
+    """
+    name = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(name)
+    spark.conf.set(name, min(int(before), spark.sparkContext.defaultParallelism))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def run_available(writer, checkpoint: str) -> StreamingQuery:
     """Start ``writer`` on everything landed so far and wait until it is processed."""
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
@@ -164,8 +181,9 @@ def running_movie_averages(lines: DataFrame, out_dir: str) -> DataFrame:
     totals = valid_rating_lines(lines).groupBy("movie_id") \
         .agg(F.count(F.lit(1)).alias("n_lines"), F.sum("rating").alias("sum_rating"))
     changes = path_join(out_dir, "changes")
-    run_available(totals.writeStream.outputMode("update").foreachBatch(_batch_writer(changes)),
-                  path_join(out_dir, "_checkpoints/running"))
+    with one_state_task_per_core(spark):
+        run_available(totals.writeStream.outputMode("update").foreachBatch(_batch_writer(changes)),
+                      path_join(out_dir, "_checkpoints/running"))
     latest = _read_batches(spark, changes, "movie_id BIGINT, n_lines BIGINT, sum_rating DOUBLE") \
         .groupBy("movie_id").agg(F.max_by(F.struct("n_lines", "sum_rating"), "batch_id").alias("t"))
     return latest.select("movie_id", F.col("t.n_lines").alias("n_lines"),
