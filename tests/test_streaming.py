@@ -1,6 +1,7 @@
 """Streaming jobs over small made-up deliveries with hand-worked answers."""
 
 import pandas as pd
+import pytest
 
 from cinerank.streaming import deliveries as S
 
@@ -37,15 +38,16 @@ def test_first_arrival_goes_by_delivery_not_by_line_id(spark, tmp_path):
         assert [(r.line_id, r.drop_id) for r in kept.collect()] == [(90, 1)], name
 
 
-def test_a_delivery_touches_one_part_of_the_state_per_core(spark, tmp_path):
-    land(tmp_path / "in", "0", [(1, 1, 20), (2, 1, 10)])
+@pytest.mark.parametrize("job,state", [(S.running_movie_averages, "running"), (S.top_rated_board, "board")])
+def test_a_delivery_touches_one_part_of_the_state_per_core(spark, tmp_path, job, state):
+    land(tmp_path / "in", "0", [(i, 1, 20) for i in range(20)])
     before = spark.conf.get("spark.sql.shuffle.partitions")
     spark.conf.set("spark.sql.shuffle.partitions", 50)
     try:
-        averages = S.running_movie_averages(S.read_rating_deliveries(spark, str(tmp_path / "in")), str(tmp_path / "out"))
+        averages = job(S.read_rating_deliveries(spark, str(tmp_path / "in")), str(tmp_path / "out"))
         assert spark.conf.get("spark.sql.shuffle.partitions") == "50"
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
-    assert [(r.movie_id, r.n_lines, r.avg_rating) for r in averages.collect()] == [(2, 2, 4.0)]
-    parts = [p for p in (tmp_path / "out/_checkpoints/running/state/0").iterdir() if p.name.isdigit()]
+    assert [(r.movie_id, r.n_lines, r.avg_rating) for r in averages.collect()] == [(2, 20, 4.0)]
+    parts = [p for p in (tmp_path / "out/_checkpoints" / state / "state/0").iterdir() if p.name.isdigit()]
     assert len(parts) == spark.sparkContext.defaultParallelism
