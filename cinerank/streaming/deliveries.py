@@ -30,12 +30,10 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-import pandas as pd
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from cinerank import schemas
 from cinerank.functions import timeparts as TP
@@ -224,31 +222,28 @@ def user_sessions_with_watermark(lines: DataFrame, out_dir: str, gap: int = 1800
         "user_id", "session_start", "session_end", F.col("n_rows").alias("n_lines"))
 
 
-FIRST_ARRIVAL_SCHEMA = "line_id BIGINT, drop_id INT, user_id BIGINT, movie_id BIGINT, rating DOUBLE, ts BIGINT"
-
-
-def _first_arrival(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Emit a rating the first time it is seen (smallest line_id of the earliest delivery), then remember it."""
-    if state.exists:
-        return
-    rows = pd.concat(list(batches))
-    first = rows.sort_values(["drop_id", "line_id"]).head(1)
-    state.update((True,))
-    yield first[["line_id", "drop_id", "user_id", "movie_id", "rating", "ts"]]
-
-
 def dedup_first_arrivals(lines: DataFrame, out_dir: str) -> DataFrame:
     """Distinct ratings (user, movie, rating, ts; NULL ts equal to NULL ts), each from its first line.
 
-    The seen-set lives in the state store, keyed by the rating; first arrivals are
-    appended through the exactly-once file sink. Returns the appended table.
+    Every rating seen is operator state, with the times of the first and the last
+    micro-batch that held it. Where they are equal the rating is new, and its line with
+    the smallest delivery and line id is appended to ``first_arrivals``. A replayed batch
+    keeps its time, so it appends the same lines. Returns the appended table.
     """
     spark = lines.sparkSession
-    firsts = valid_rating_lines(lines).groupBy("user_id", "movie_id", "rating", "ts").applyInPandasWithState(
-        _first_arrival, FIRST_ARRIVAL_SCHEMA, "seen boolean", "append", GroupStateTimeout.NoTimeout)
+    rating = ["user_id", "movie_id", "rating", "ts"]
+    seen = valid_rating_lines(lines).withColumn("_at", F.current_timestamp()).groupBy(*rating).agg(
+        F.min(F.struct("drop_id", "line_id")).alias("_first"), F.min("_at").alias("_since"), F.max("_at").alias("_until"))
+
+    def new(batch: DataFrame) -> DataFrame:
+        return batch.where("_since = _until").select("_first.line_id", "_first.drop_id", *rating)
+
     path = path_join(out_dir, "first_arrivals")
-    run_available(firsts.writeStream.format("parquet").option("path", path), path_join(out_dir, "_checkpoints/dedup"))
-    return spark.read.parquet(path)
+    with one_state_task_per_core(spark):
+        run_available(seen.writeStream.outputMode("update").foreachBatch(_batch_writer(path, new)),
+                      path_join(out_dir, "_checkpoints/dedup"))
+    return _read_batches(spark, path, "line_id BIGINT, drop_id INT, user_id BIGINT, movie_id BIGINT, rating DOUBLE, ts BIGINT") \
+        .select("line_id", "drop_id", *rating)
 
 
 def top_rated_board(lines: DataFrame, out_dir: str, k: int = 10, m: int = 20) -> DataFrame:

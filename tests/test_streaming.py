@@ -51,3 +51,12 @@ def test_a_delivery_touches_one_part_of_the_state_per_core(spark, tmp_path, job,
     assert [(r.movie_id, r.n_lines, r.avg_rating) for r in averages.collect()] == [(2, 20, 4.0)]
     parts = [p for p in (tmp_path / "out/_checkpoints" / state / "state/0").iterdir() if p.name.isdigit()]
     assert len(parts) == spark.sparkContext.defaultParallelism
+
+
+def test_first_arrivals_are_appended_delivery_by_delivery(spark, tmp_path):
+    for i, lines in enumerate([[(7, 1, 20), (3, 1, 20), (4, 1, 21)], [(1, 2, 20), (9, 2, 22)], [(2, 3, 22), (8, 3, 21)]]):
+        land(tmp_path / "in", f"{i}", lines)
+        kept = S.dedup_first_arrivals(S.read_rating_deliveries(spark, str(tmp_path / "in")), str(tmp_path / "out"))
+    assert sorted((r.line_id, r.drop_id) for r in kept.collect()) == [(3, 1), (4, 1), (9, 2)]
+    appended = [spark.read.parquet(str(tmp_path / f"out/first_arrivals/batch_id={i}")).count() for i in range(3)]
+    assert appended == [2, 1, 0]
