@@ -140,6 +140,28 @@ def test_values_of_zero_count_as_common(spark, users_per_chunk):
         (1, 1, 2, 0.0, 5), (1, 2, 3, 0.0, 5), (2, 1, 3, 1.0, 5), (2, 2, 1, 0.0, 5), (3, 1, 2, 1.0, 5), (3, 2, 1, 0.0, 5)]
 
 
+@pytest.mark.parametrize("users_per_chunk", [200_000, 7])
+def test_neighbours_of_busy_and_quiet_users(spark, users_per_chunk):
+    # one user has every item and a few have many; most have a handful out of 600, so most pairs share nobody
+    draw = random.Random(3)
+    sizes = [600, 200, 150] + [12] * 400
+    entries = [(u, i, draw.choice([0.0, 5 * draw.random(), 5 * draw.random()])) for u, n in enumerate(sizes) for i in draw.sample(range(600), n)]
+    x, has = np.zeros((len(sizes), 600)), np.zeros((len(sizes), 600))
+    for u, i, v in entries:
+        x[u, i], has[u, i] = v, 1
+    counts, norms = has.T @ has, np.sqrt((x * x).sum(axis=0))
+    similar = x.T @ x / np.outer(norms, norms)
+    want = {i: sorted((-round(similar[i, j], 9), j, int(counts[i, j])) for j in range(600) if j != i and counts[i, j] >= 3)[:4] for i in range(600)}
+    df = spark.createDataFrame(entries, "u long, i long, v double")
+    found = cooccurrence.cosine_neighbours(df, "u", "i", "v", k=4, min_common=3, items_per_block=250, users_per_chunk=users_per_chunk)
+    got = {i: [] for i in range(600)}
+    for r in found.orderBy("item", "rank").collect():
+        got[r["item"]].append((-round(r.similarity, 9), r.neighbour, r.n_common))
+    assert {i: sorted(rows) for i, rows in got.items()} == want
+    # only each item's best leave a task: sums of pairs are never added up between tasks
+    assert "sum(n_users" not in found._jdf.queryExecution().toString()
+
+
 @pytest.mark.parametrize("k", [1, 5, 40, 10_000])
 def test_best_pairs_do_not_depend_on_the_bound(spark, k):
     # a few frequent items and many rare ones, some of them always together
