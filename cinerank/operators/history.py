@@ -1,7 +1,7 @@
 """What was known at a point in time: earlier totals and the record in force.
 
-A window over each key would put all rows of one account into one task. Time is
-therefore cut into slices of a day. Inside a slice there are at most 86,400 different
+A window over each account would put all of its rows into one task. For running totals
+time is therefore cut into slices of a day. Inside a slice there are at most 86,400 different
 seconds whatever the volume, and between slices only one row per key and day is carried on.
 """
 
@@ -43,19 +43,14 @@ def as_of_join(df: DataFrame, records: DataFrame, keys: Sequence[str], ts: str,
 
     Adds ``prefix + value`` and ``prefix + ts``, NULL when there is no such record or the
     row has no ``ts``. Of several records in one second the one with the highest
-    ``value`` counts; records without ``ts`` or ``value`` never do.
+    ``value`` counts; records without ``ts`` or ``value`` never do. The rows and records
+    with the same ``keys`` meet in one task, so the keys should name something small,
+    like one user's ratings of one movie.
     """
-    usable = records.where(F.col(ts).isNotNull() & F.col(value).isNotNull()).groupBy(*keys, ts).agg(F.max(value).alias(value))
-    # One event per second and kind. At equal times the rows (0) come before the records (1), so a record never counts for its own second.
-    events = df.where(F.col(ts).isNotNull()).select(*keys, ts).distinct().withColumn("_kind", F.lit(0)) \
-        .unionByName(usable.select(*keys, ts, F.lit(1).alias("_kind"), F.struct(F.col(ts).alias("at"), F.col(value).alias("value")).alias("_record")),
-                     allowMissingColumns=True).withColumn("_slice", _slice(ts))
-    in_slice = Window.partitionBy(*keys, "_slice").orderBy(ts, "_kind").rowsBetween(Window.unboundedPreceding, -1)
-    by_slice = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    carried = events.groupBy(*keys, "_slice").agg(F.max("_record").alias("_last")) \
-        .select(*keys, "_slice", F.last("_last", ignorenulls=True).over(by_slice).alias("_carried"))
-    known = events.withColumn("_near", F.last("_record", ignorenulls=True).over(in_slice)).where("_kind = 0") \
-        .join(carried, [*keys, "_slice"]).select(*keys, ts, F.coalesce("_near", "_carried").alias("_found"))
-    timed = df.where(F.col(ts).isNotNull()).join(known, [*keys, ts]) \
+    usable = records.where(F.col(ts).isNotNull() & F.col(value).isNotNull()).dropna(subset=list(keys)) \
+        .select(*keys, ts, F.lit(1).alias("_kind"), F.struct(F.col(value).alias("value"), F.col(ts).alias("at")).alias("_record"))
+    # At equal times the rows (0) come before the records (1), so a record never counts for its own second; the highest record comes last.
+    earlier = Window.partitionBy(*keys).orderBy(ts, "_kind", "_record").rowsBetween(Window.unboundedPreceding, -1)
+    return df.withColumn("_kind", F.lit(0)).unionByName(usable, allowMissingColumns=True) \
+        .withColumn("_found", F.last("_record", ignorenulls=True).over(earlier)).where("_kind = 0") \
         .select(*df.columns, F.col("_found.value").alias(prefix + value), F.col("_found.at").alias(prefix + ts))
-    return timed.unionByName(df.where(F.col(ts).isNull()), allowMissingColumns=True)
