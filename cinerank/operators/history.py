@@ -1,8 +1,9 @@
 """What was known at a point in time: earlier totals and the record in force.
 
-A window over each account would put all of its rows into one task. For running totals
-time is therefore cut into slices of a day. Inside a slice there are at most 86,400 different
-seconds whatever the volume, and between slices only one row per key and day is carried on.
+A window over each account would put all of its rows into one task. Running totals
+therefore cut time into slices of 90 days: inside a slice the rows themselves are added
+up, and between slices only one row per key and slice is carried on. The rows are
+shuffled once.
 """
 
 from __future__ import annotations
@@ -12,11 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-SLICE_SECONDS = 86_400
-
-
-def _slice(ts: str) -> Column:
-    return F.floor(F.col(ts) / SLICE_SECONDS)
+SLICE_SECONDS = 90 * 86_400
 
 
 def with_prior_mean(df: DataFrame, key: str, ts: str, value: str, n: str, mean: str) -> DataFrame:
@@ -25,17 +22,17 @@ def with_prior_mean(df: DataFrame, key: str, ts: str, value: str, n: str, mean:
     Rows of one second never count for each other. Without an earlier row the number is 0
     and the mean NULL. ``ts`` and ``value`` must not be NULL.
     """
-    seconds = df.groupBy(key, ts).agg(F.count(F.lit(1)).alias("_n"), F.sum(value).alias("_sum")).withColumn("_slice", _slice(ts))
-    days = seconds.groupBy(key, "_slice").agg(F.sum("_n").alias("_n"), F.sum("_sum").alias("_sum"))
-
-    def before(window, column: str) -> Column:
-        return F.coalesce(F.sum(column).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    by_day = Window.partitionBy(key).orderBy("_slice")
-    carried = days.select(key, "_slice", before(by_day, "_n").alias("_day_n"), before(by_day, "_sum").alias("_day_sum"))
-    in_day = Window.partitionBy(key, "_slice").orderBy(ts)
-    known = seconds.select(key, ts, "_slice", before(in_day, "_n").alias("_n"), before(in_day, "_sum").alias("_sum")) \
-        .join(carried, [key, "_slice"]).select(key, ts, (F.col("_day_n") + F.col("_n")).alias(n), (F.col("_day_sum") + F.col("_sum")).alias("_sum"))
-    return df.join(known, [key, ts]).withColumn(mean, F.when(F.col(n) > 0, F.col("_sum") / F.col(n))).select(*df.columns, n, mean)
+    rows = df.withColumn("_slice", F.floor(F.col(ts) / SLICE_SECONDS))
+    in_slice = Window.partitionBy(key, "_slice").orderBy(ts).rangeBetween(Window.unboundedPreceding, -1)
+    by_slice = Window.partitionBy(key).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+
+    def before(column: Column, window) -> Column:
+        return F.coalesce(F.sum(column).over(window), F.lit(0))
+    carried = rows.groupBy(key, "_slice").agg(F.count(F.lit(1)).alias("_n"), F.sum(value).alias("_sum")) \
+        .select(key, "_slice", before(F.col("_n"), by_slice).alias("_past_n"), before(F.col("_sum"), by_slice).alias("_past_sum"))
+    known = rows.withColumn("_n", F.count(F.lit(1)).over(in_slice)).withColumn("_sum", before(F.col(value), in_slice)).join(carried, [key, "_slice"])
+    return known.withColumn(n, F.col("_past_n") + F.col("_n")) \
+        .withColumn(mean, F.when(F.col(n) > 0, (F.col("_past_sum") + F.col("_sum")) / F.col(n))).select(*df.columns, n, mean)
 
 
 def as_of_join(df: DataFrame, records: DataFrame, keys: Sequence[str], ts: str, value: str, prefix: str = "previous_") -> DataFrame:

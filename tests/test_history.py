@@ -59,3 +59,14 @@ def test_only_one_carriage_return_at_the_very_end_is_dropped(spark, text):
     from cinerank.sources import lines as L
     rows = L.parse_rating_lines(spark.createDataFrame([(1, text), (2, "1::2::4\r")], "line_id long, value string")).collect()
     assert [r.is_valid for r in sorted(rows)] == [False, True]
+
+
+def _shuffles(df) -> int:
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+
+def test_rows_are_shuffled_once(spark):
+    df = spark.range(1000).selectExpr("id % 7 AS k", "id AS t", "1.5D AS v")
+    assert _shuffles(as_of_join(df, df, ["k"], "t", "v")) == 1
+    # one for the rows, three for the totals per slice of time
+    assert _shuffles(with_prior_mean(df, "k", "t", "v", "n", "mean")) <= 4
