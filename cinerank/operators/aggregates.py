@@ -1,5 +1,6 @@
-"""Grouped aggregates. All of them aggregate partially before the shuffle, so a
-hot key (a test account, a blockbuster) is reduced map-side to one row per task."""
+"""Grouped aggregates. They aggregate partially before the shuffle, so a hot key (a test
+account, a blockbuster) is reduced map-side to one row per task; :func:`deal_out` is for keys
+that are nearly unique."""
 
 from __future__ import annotations
 
@@ -13,6 +14,16 @@ def _keys(keys) -> list[str]:
     return [keys] if isinstance(keys, str) else list(keys)
 
 
+def deal_out(df: DataFrame, *keys: str) -> DataFrame:
+    """``df`` dealt out by ``keys`` over all shuffle partitions of the session, to be grouped by them there.
+
+    For keys with few rows each, such as user and movie. Summing them where the table is
+    read saves no shuffle but holds nearly every row of a large file split in memory. The
+    number of partitions is given, so that they are not merged into a few large ones.
+    """
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def average_by(df: DataFrame, keys, value: str = "rating", out: str = "avg_rating",
                count: str | None = "n_ratings") -> DataFrame:
     """Mean of the non-NULL values per key (double sum over count, unrounded).

@@ -20,6 +20,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cinerank.operators.aggregates import deal_out
+
 
 def assign_sessions(df: DataFrame, key: str, ts: str, gap: int, bucket_seconds: int = 3600,
                     out: str = "session_start") -> DataFrame:
@@ -28,7 +30,12 @@ def assign_sessions(df: DataFrame, key: str, ts: str, gap: int, bucket_seconds:
     A new session starts at a key's first event and wherever ``ts`` exceeds the
     previous event's ``ts`` by more than ``gap`` (a gap of exactly ``gap`` stays).
     """
-    rows = df.filter(F.col(ts).isNotNull()).withColumn("_b", F.floor(F.col(ts) / bucket_seconds))
+    return _assign(df, key, ts, gap, bucket_seconds, out).drop("_b")
+
+
+def _assign(df: DataFrame, key: str, ts: str, gap: int, bucket_seconds: int, out: str) -> DataFrame:
+    """:func:`assign_sessions` with the time bucket ``_b``; a bucket's rows are in one partition."""
+    rows = deal_out(df.filter(F.col(ts).isNotNull()).withColumn("_b", F.floor(F.col(ts) / bucket_seconds)), key, "_b")
     in_bucket = Window.partitionBy(key, "_b").orderBy(ts)
     upto = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     rows = rows.withColumn("_prev", F.lag(ts).over(in_bucket)) \
@@ -48,14 +55,16 @@ def assign_sessions(df: DataFrame, key: str, ts: str, gap: int, bucket_seconds:
         .select(key, "_b", "_min", "_first_start")
     return rows.join(buckets, [key, "_b"]) \
         .withColumn(out, F.when(F.col("_frag") == F.col("_min"), F.col("_first_start")).otherwise(F.col("_frag"))) \
-        .drop("_b", "_prev", "_brk", "_frag", "_min", "_first_start")
+        .drop("_prev", "_brk", "_frag", "_min", "_first_start")
 
 
 def sessions(df: DataFrame, key: str, ts: str, gap: int, item: str | None = None,
              bucket_seconds: int = 3600) -> DataFrame:
     """One row per session: key, session_start, session_end, n_rows (and n_items if ``item``)."""
-    assigned = assign_sessions(df, key, ts, gap, bucket_seconds)
-    aggs = [F.max(ts).alias("session_end"), F.count(F.lit(1)).alias("n_rows")]
+    assigned = _assign(df, key, ts, gap, bucket_seconds, "session_start")
     if item:
-        aggs.append(F.count_distinct(item).alias("n_items"))
-    return assigned.groupBy(key, "session_start").agg(*aggs)
+        aggs = [F.max(ts).alias("session_end"), F.count(F.lit(1)).alias("n_rows"), F.count_distinct(item).alias("n_items")]
+        return assigned.groupBy(key, "session_start").agg(*aggs)
+    fragments = assigned.groupBy(key, "_b", "session_start").agg(F.max(ts).alias("_end"), F.count(F.lit(1)).alias("_n"))
+    return deal_out(fragments, key, "session_start").groupBy(key, "session_start").agg(
+        F.max("_end").alias("session_end"), F.sum("_n").alias("n_rows"))
