@@ -63,8 +63,9 @@ def sessions(df: DataFrame, key: str, ts: str, gap: int, item: str | None = None
     """One row per session: key, session_start, session_end, n_rows (and n_items if ``item``)."""
     assigned = _assign(df, key, ts, gap, bucket_seconds, "session_start")
     if item:
-        aggs = [F.max(ts).alias("session_end"), F.count(F.lit(1)).alias("n_rows"), F.count_distinct(item).alias("n_items")]
-        return assigned.groupBy(key, "session_start").agg(*aggs)
+        # By item too, as one session may hold most of the rows.
+        return deal_out(assigned, key, "session_start", item).groupBy(key, "session_start").agg(
+            F.max(ts).alias("session_end"), F.count(F.lit(1)).alias("n_rows"), F.count_distinct(item).alias("n_items"))
     fragments = assigned.groupBy(key, "_b", "session_start").agg(F.max(ts).alias("_end"), F.count(F.lit(1)).alias("_n"))
     return deal_out(fragments, key, "session_start").groupBy(key, "session_start").agg(
         F.max("_end").alias("session_end"), F.sum("_n").alias("n_rows"))

@@ -12,7 +12,7 @@ def plan_of(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("item", [None])
+@pytest.mark.parametrize("item", [None, "m"])
 def test_sessions_are_summed_in_all_partitions(spark, item):
     df = spark.createDataFrame([(1, 5, 0), (1, 5, 10), (1, 6, 3601), (1, 6, 9000), (None, 7, 4)], "u INT, m INT, ts LONG")
     got = sessions(df, "u", "ts", 3600, item)
