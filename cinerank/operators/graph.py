@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cinerank.operators.aggregates import deal_out
 from cinerank.session import checkpoint_root
 
 
@@ -41,12 +42,12 @@ def bipartite_components(edges: DataFrame, left: str, right: str) -> tuple[DataF
 
     Returns ``(left_labels(left, component), right_labels(right, component))``.
     """
-    # Right nodes order before left ones, so the smallest node of a component is a right one.
-    nodes = connected_components(edges.select(
-        F.struct(F.lit(0).alias("side"), F.col(right).cast("long").alias("id")).alias("r"),
-        F.struct(F.lit(1).alias("side"), F.col(left).cast("long").alias("id")).alias("l")).where("r.id IS NOT NULL AND l.id IS NOT NULL"), "r", "l")
-    labels = nodes.select("node.side", "node.id", F.col("component.id").alias("component"))
-    rights = labels.where("side = 0").unionByName(nodes.select(
-        F.lit(0).alias("side"), F.col("component.id").alias("id"), F.col("component.id").alias("component")).distinct())
-    return labels.where("side = 1").select(F.col("id").alias(left), "component"), \
-        rights.select(F.col("id").alias(right), "component")
+    edges = edges.select(F.col(left).cast("long").alias("l"), F.col(right).cast("long").alias("r")).where("l IS NOT NULL AND r IS NOT NULL")
+    # Linking all right nodes of a left node to its smallest one joins the same nodes, so left ones can stay out of the search.
+    lefts = edges.groupBy("l").agg(F.min("r").alias("r0"))
+    links = edges.join(lefts.hint("shuffle_hash"), "l").select("r", "r0").where("r != r0")
+    found = connected_components(deal_out(links, "r", "r0").distinct(), "r", "r0")
+    rights = edges.select("r").distinct().join(found, F.col("r") == F.col("node"), "left") \
+        .select(F.col("r").alias(right), F.coalesce("component", "r").alias("component"))
+    return lefts.join(found, F.col("r0") == F.col("node"), "left") \
+        .select(F.col("l").alias(left), F.coalesce("component", "r0").alias("component")), rights

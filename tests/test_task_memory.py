@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from cinerank.operators import graph
 from cinerank.operators.sessions import sessions
 
 
@@ -19,3 +20,13 @@ def test_sessions_are_summed_in_all_partitions(spark, item):
     assert plan_of(got).count("REPARTITION_BY_NUM") >= 3
     assert sorted(tuple(r)[:4] for r in got.where("u = 1").collect()) == (
         [(1, 0, 3601, 3), (1, 9000, 9000, 1)])
+
+
+def test_components_are_searched_among_right_nodes_only(spark, monkeypatch):
+    seen, search = [], graph.connected_components
+    monkeypatch.setattr(graph, "connected_components", lambda e, a, b: seen.extend(e.collect()) or search(e, a, b))
+    edges = spark.createDataFrame([(1, 10), (1, 11), (2, 11), (2, 12), (3, 20), (4, None)], "u LONG, m LONG")
+    users, movies = graph.bipartite_components(edges, "u", "m")
+    assert {tuple(r) for r in seen} == {(11, 10), (12, 11)}
+    assert sorted(map(tuple, users.collect())) == [(1, 10), (2, 10), (3, 20)]
+    assert sorted(map(tuple, movies.collect())) == [(10, 10), (11, 10), (12, 10), (20, 20)]
