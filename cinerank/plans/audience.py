@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cinerank.functions import timeparts as TP
 from cinerank.functions.tags import distinct_tokens
 from cinerank.operators import joins as J
+from cinerank.operators.aggregates import deal_out
 from cinerank.plans.jobs import USER_LINES_CTE, latest_user_lines, with_ctes
 from cinerank.sources import archive as src
 
@@ -29,8 +30,8 @@ def audience_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     once for each genre of its movie, and once where genres are totalled. Unknown gender
     or age is a group of its own (NULL).
     """
-    ratings = src.ratings(spark, data_dir).where("rating IS NOT NULL").groupBy("user_id", "movie_id") \
-        .agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("total"))
+    ratings = deal_out(src.ratings(spark, data_dir).select("user_id", "movie_id", "rating").where("rating IS NOT NULL"), "user_id", "movie_id") \
+        .groupBy("user_id", "movie_id").agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("total"))
     genres = src.movies(spark, data_dir).select("movie_id", distinct_tokens("genres_raw").alias("genres"))
     # The last entry of each list stands for the total over genres.
     entries = F.concat(F.transform("genres", lambda g: F.struct(g.alias("genre"), F.lit(0).alias("totalled"))),
@@ -76,8 +77,8 @@ def new_user_recommendations(spark: SparkSession, data_dir: str, k: int = 10, m:
     Users whose gender or age is unknown, or whose group has no movie with ``m`` ratings, get
     the general list; ``basis`` says which it was.
     """
-    ratings = src.ratings(spark, data_dir).where("rating IS NOT NULL").groupBy("user_id", "movie_id") \
-        .agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("total"))
+    ratings = deal_out(src.ratings(spark, data_dir).select("user_id", "movie_id", "rating").where("rating IS NOT NULL"), "user_id", "movie_id") \
+        .groupBy("user_id", "movie_id").agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("total"))
     sums = [F.sum("n").alias("n"), F.sum("total").alias("total")]
     titles = src.movies(spark, data_dir).select("movie_id", "title")
     known = _archive_users(spark, data_dir)

@@ -2,17 +2,25 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from cinerank.operators import graph
 from cinerank.operators.sessions import sessions
-
+from cinerank.plans import audience
 
 
 def plan_of(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.mark.parametrize("query", [audience.audience_cube])
+def test_ratings_are_dealt_out_before_they_are_summed_per_user_and_movie(spark, root, query):
+    plan = plan_of(query(spark, os.path.join(root, "sf0.001")))
+    assert "REPARTITION_BY_NUM" in plan
+
+
 @pytest.mark.parametrize("item", [None, "m"])
 def test_sessions_are_summed_in_all_partitions(spark, item):
     df = spark.createDataFrame([(1, 5, 0), (1, 5, 10), (1, 6, 3601), (1, 6, 9000), (None, 7, 4)], "u INT, m INT, ts LONG")
