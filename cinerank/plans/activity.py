@@ -160,8 +160,8 @@ WHERE rank <= 10
 
 def _pair_sums(ratings: DataFrame) -> DataFrame:
     """user_id, movie_id, _n, _s: ratings reduced per (user, movie) before any join."""
-    return ratings.filter(F.col("rating").isNotNull()).groupBy("user_id", "movie_id") \
-        .agg(F.count(F.lit(1)).alias("_n"), F.sum("rating").alias("_s"))
+    return A.deal_out(ratings.select("user_id", "movie_id", "rating").filter(F.col("rating").isNotNull()), "user_id", "movie_id") \
+        .groupBy("user_id", "movie_id").agg(F.count(F.lit(1)).alias("_n"), F.sum("rating").alias("_s"))
 
 
 def gender_rating_gap(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,14 +8,14 @@ import pytest
 
 from cinerank.operators import graph
 from cinerank.operators.sessions import sessions
-from cinerank.plans import audience
+from cinerank.plans import activity, audience
 
 
 def plan_of(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("query", [audience.audience_cube])
+@pytest.mark.parametrize("query", [activity.user_genre_profile, audience.audience_cube])
 def test_ratings_are_dealt_out_before_they_are_summed_per_user_and_movie(spark, root, query):
     plan = plan_of(query(spark, os.path.join(root, "sf0.001")))
     assert "REPARTITION_BY_NUM" in plan
