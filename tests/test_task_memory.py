@@ -7,6 +7,7 @@ import os
 import pytest
 
 from cinerank.operators import graph
+from cinerank.operators.ordering import with_group_head
 from cinerank.operators.sessions import sessions
 from cinerank.plans import activity, audience
 
@@ -30,6 +31,11 @@ def test_sessions_are_summed_in_all_partitions(spark, item):
         [(1, 0, 3601, 3), (1, 9000, 9000, 1)])
 
 
+def test_group_heads_are_joined_without_sorting_the_rows(spark):
+    df = spark.range(50).selectExpr("id % 3 AS u", "id AS m", "id % 7 AS ts")
+    assert "SortMergeJoin" not in plan_of(with_group_head(df, "u", ["ts", "m"], []))
+
+
 def test_components_are_searched_among_right_nodes_only(spark, monkeypatch):
     seen, search = [], graph.connected_components
     monkeypatch.setattr(graph, "connected_components", lambda e, a, b: seen.extend(e.collect()) or search(e, a, b))
