@@ -250,7 +250,7 @@ LEFT JOIN ratings r USING (user_id) GROUP BY u.region
 
 def user_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user id of ratings: rows, distinct movies, mean rating and first/last rating time."""
-    return src.ratings(spark, data_dir).groupBy("user_id").agg(
+    return A.deal_out(src.ratings(spark, data_dir), "user_id", "movie_id").groupBy("user_id").agg(
         F.count(F.lit(1)).alias("n_rows"), F.count_distinct("movie_id").alias("n_movies"),
         F.avg("rating").alias("avg_rating"), TP.as_timestamp(F.min("ts")).alias("first_at"),
         TP.as_timestamp(F.max("ts")).alias("last_at"))

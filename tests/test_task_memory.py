@@ -16,7 +16,7 @@ def plan_of(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("query", [activity.user_genre_profile, audience.audience_cube])
+@pytest.mark.parametrize("query", [activity.user_activity_summary, activity.user_genre_profile, audience.audience_cube])
 def test_ratings_are_dealt_out_before_they_are_summed_per_user_and_movie(spark, root, query):
     plan = plan_of(query(spark, os.path.join(root, "sf0.001")))
     assert "REPARTITION_BY_NUM" in plan
