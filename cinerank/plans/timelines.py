@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinerank.functions import timeparts as TP
+from cinerank.operators.aggregates import deal_out
 from cinerank.operators.history import as_of_join, with_prior_mean
 from cinerank.operators.intervals import daily_peaks
 from cinerank.operators.ordering import position_in_group
@@ -80,14 +81,19 @@ FROM at_start t GROUP BY d
 """
 
 
+def users_per_month(ratings: DataFrame) -> DataFrame:
+    """month, movie_id, n_users: distinct users with a row for the movie in each UTC month."""
+    rated = ratings.where("ts IS NOT NULL").select(TP.utc_month("ts").alias("month"), "movie_id", "user_id")
+    return deal_out(rated, "month", "movie_id", "user_id").groupBy("month", "movie_id").agg(F.count_distinct("user_id").alias("n_users"))
+
+
 def monthly_movie_chart(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Per month, the ``k`` movies that most users rated, with their place in the month before.
 
     All movies of a month are placed, ties by ``movie_id``, so a climber's earlier place is known
     however low it was; NULL if nobody rated it in that month.
     """
-    rated = src.ratings(spark, data_dir).where("ts IS NOT NULL").select(TP.utc_month("ts").alias("month"), "movie_id", "user_id")
-    counts = rated.groupBy("month", "movie_id").agg(F.count_distinct("user_id").alias("n_users"))
+    counts = users_per_month(src.ratings(spark, data_dir))
     places = position_in_group(counts, "month", [F.desc("n_users"), F.col("movie_id")]).checkpoint()
     before = places.select(F.add_months("month", 1).alias("month"), "movie_id", F.col("position").alias("previous_position"))
     titles = src.movies(spark, data_dir).select("movie_id", "title")

@@ -9,7 +9,7 @@ import pytest
 from cinerank.operators import graph
 from cinerank.operators.ordering import with_group_head
 from cinerank.operators.sessions import sessions
-from cinerank.plans import activity, audience
+from cinerank.plans import activity, audience, timelines
 
 
 def plan_of(df) -> str:
@@ -22,6 +22,13 @@ def test_ratings_are_dealt_out_before_they_are_summed_per_user_and_movie(spark,
     assert "REPARTITION_BY_NUM" in plan
 
 
+def test_chart_counts_users_after_dealing_out(spark):
+    ratings = spark.range(9).selectExpr("id % 3 AS movie_id", "id AS user_id", "1.0D AS rating", "86400 * id AS ts")
+    counts = timelines.users_per_month(ratings)
+    assert "REPARTITION_BY_NUM" in plan_of(counts)
+    assert sorted(r.n_users for r in counts.collect()) == [3, 3, 3]
+
+
 @pytest.mark.parametrize("item", [None, "m"])
 def test_sessions_are_summed_in_all_partitions(spark, item):
     df = spark.createDataFrame([(1, 5, 0), (1, 5, 10), (1, 6, 3601), (1, 6, 9000), (None, 7, 4)], "u INT, m INT, ts LONG")
