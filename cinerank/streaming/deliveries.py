@@ -104,13 +104,14 @@ def valid_rating_lines(lines: DataFrame) -> DataFrame:
 
 def on_time_batches(lines: DataFrame, out_dir: str, handle: Callable[[DataFrame, int], None],
                     late_after: int = LATE_AFTER_SECONDS) -> StreamingQuery:
-    """Run ``handle(on_time_rows, batch_id)`` for every delivery, late lines removed.
+    """Run ``handle(on_time_rows, batch_id)`` for every micro-batch, late lines removed.
 
     Rows are valid lines with a ``ts``: line_id, drop_id, arrived_at, user_id,
     movie_id, rating, ts, event_us (event time in epoch microseconds). A line is late
     if its ``ts`` is over ``late_after`` seconds before the largest event time of all
     deliveries with a smaller number, whether a delivery came in one file and batch or
-    in several. Each batch writes its late lines and largest event time per delivery to
+    in several. So a batch may take many deliveries: its files are read side by side, and
+    a batch's fixed cost is paid once for all of them. Each batch writes its late lines and largest event time per delivery to
     ``late``; they are kept in memory as well (one number per delivery and batch) and
     reloaded on a restart, so a replayed batch is judged as before.
     """
