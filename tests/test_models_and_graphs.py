@@ -10,7 +10,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from cinerank.operators import cooccurrence
+from cinerank.operators import cooccurrence, topk
 from cinerank.operators.graph import bipartite_components
 from cinerank.plans import graphs, models
 from tests.conftest import duck
@@ -117,6 +117,21 @@ def test_recommendations_are_unseen_and_ranked(spark, root):
         assert all(rows[i].score >= rows[i + 1].score for i in range(len(rows) - 1))
 
 
+@pytest.mark.parametrize("items_per_block", [1_048_576, 700])
+def test_best_unseen_equals_scoring_every_pair(spark, items_per_block):
+    # vectors of small whole numbers: exact scores with many ties; user 0 has seen all but three items, user 1 all
+    draw = np.random.default_rng(5)
+    u, v = draw.integers(-3, 4, (60, 4)), draw.integers(-3, 4, (5000, 4)) * draw.integers(1, 4, (5000, 1))
+    seen = {(0, i) for i in range(4997)} | {(1, i) for i in range(5000)} | {(int(a), int(b)) for a, b in draw.integers(0, (60, 5000), (3000, 2))}
+    users, items = (spark.createDataFrame([(i, x.tolist()) for i, x in enumerate(m.astype(float))], "id int, features array<float>") for m in (u, v))
+    got = topk.best_unseen(users, items, spark.createDataFrame(sorted(seen), "u int, i int"), 10, items_per_block=items_per_block).collect()
+    scores, want = u @ v.T, []
+    for a in range(60):
+        best = sorted((-int(scores[a, b]), b) for b in range(5000) if (a, b) not in seen)[:10]
+        want += [(a, rank, b, -s) for rank, (s, b) in enumerate(best, 1)]
+    assert sorted((r.u, r.rank, r.i, r.score) for r in got) == want
+
+
 @pytest.mark.parametrize("items_per_block,users_per_chunk", [(1024, 200_000), (70, 90)])
 def test_co_occurrence_layouts_agree_with_sql(spark, root, items_per_block, users_per_chunk):
     from tests.conftest import assert_same_rows, duck_rows, rows_of
